@@ -25,12 +25,15 @@ def duplicate_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DUPLICATE_REPORT_SQL = f"""
-WITH d AS (SELECT DISTINCT source_file, landed_at, {DATA} FROM campaign_raw),
-f AS (SELECT source_file, landed_at, min(landed_at) OVER (PARTITION BY {DATA}) AS first_landed FROM d),
+WITH r AS (SELECT source_file, count(*) AS rows, min(landed_at) AS file_landed
+           FROM campaign_raw GROUP BY source_file),
+d AS (SELECT DISTINCT source_file, {DATA} FROM campaign_raw),
+f AS (SELECT d.source_file, r.file_landed,
+             min(r.file_landed) OVER (PARTITION BY {', '.join('d.' + c for c in RAW_DATA_COLUMNS)}) AS first_landed
+      FROM d JOIN r ON d.source_file = r.source_file),
 pf AS (SELECT source_file, count(*) AS distinct_rows,
-              count(*) FILTER (WHERE first_landed < landed_at) AS seen_before
-       FROM f GROUP BY source_file),
-r AS (SELECT source_file, count(*) AS rows FROM campaign_raw GROUP BY source_file)
+              count(*) FILTER (WHERE first_landed < file_landed) AS seen_before
+       FROM f GROUP BY source_file)
 SELECT r.source_file, CAST(rows AS BIGINT) AS rows, CAST(distinct_rows AS BIGINT) AS distinct_rows,
        CAST(rows - distinct_rows AS BIGINT) AS repeats_in_file, CAST(seen_before AS BIGINT) AS seen_before
 FROM r JOIN pf ON r.source_file = pf.source_file"""

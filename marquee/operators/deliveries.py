@@ -26,19 +26,23 @@ def record(columns: list[str] = RAW_DATA_COLUMNS) -> Column:
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct rows, repeats inside it, and rows seen in an earlier file.
 
-    Each file is first reduced to its distinct rows (a partial aggregate per
-    task), then each distinct record learns the earliest landing time of any
-    file holding it through a window partitioned by the record itself; a
-    file's row was seen before when that time is earlier than its own.
+    A file lands at the earliest ``landed_at`` of its rows.  Each file is
+    reduced to its distinct records (a partial aggregate per task), each
+    record learns the earliest landing of any file holding it through a
+    window partitioned by the record itself, and a file's record was seen
+    before when that landing is earlier than the file's own.  The per-file
+    table has one row per delivery, so joining it is a broadcast.
     """
-    per_file_rows = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = raw.select("source_file", "landed_at", *RAW_DATA_COLUMNS).distinct()
-    first_seen = F.min("landed_at").over(Window.partitionBy(*RAW_DATA_COLUMNS))
+    files = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"),
+                                          F.min("landed_at").alias("file_landed"))
+    distinct = (raw.select("source_file", *RAW_DATA_COLUMNS).distinct()
+                .join(F.broadcast(files.select("source_file", "file_landed")), "source_file"))
+    first_seen = F.min("file_landed").over(Window.partitionBy(*RAW_DATA_COLUMNS))
     per_file = (distinct.withColumn("first_landed", first_seen)
                 .groupBy("source_file")
                 .agg(F.count(F.lit(1)).alias("distinct_rows"),
-                     F.count_if(F.col("first_landed") < F.col("landed_at")).alias("seen_before")))
-    return (per_file_rows.join(per_file, "source_file")
+                     F.count_if(F.col("first_landed") < F.col("file_landed")).alias("seen_before")))
+    return (files.join(per_file, "source_file")
             .select("source_file", F.col("rows").cast("bigint"),
                     F.col("distinct_rows").cast("bigint"),
                     (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeats_in_file"),

@@ -5,6 +5,11 @@ default.  These helpers quote with double quotes, double quotes inside
 values, keep leading and trailing spaces, write UTF-8 with a header and read
 back with an explicit schema, so commas in money and addresses, quotes,
 tabs, non-Latin letters and the empty string against NULL all survive.
+
+Two NULL conventions are offered.  Deliveries from outside use the common
+one, an empty field is NULL.  Files this package writes for itself mark NULL
+with ``\\N`` so that an empty string (written as ``""``) stays an empty
+string on the way back.
 """
 
 from __future__ import annotations
@@ -20,15 +25,18 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "quoteAll": "false",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
 }
 
+# Marker of NULL in files that must keep NULL and the empty string apart.
+NULL_MARKER = "\\N"
+ROUND_TRIP_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARKER}
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
-              partition_by: str | None = None) -> bool:
+              partition_by: str | None = None, options: dict[str, str] = ROUND_TRIP_OPTIONS) -> bool:
     """Write ``df`` as CSV files with a header; returns False (and writes nothing) for empty input.
 
     ``single_file`` funnels every row through one task; use it only for small outputs.
@@ -36,19 +44,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     if df.isEmpty():
         return False
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode(mode).options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
+    writer = out.write.mode(mode).options(**{k: v for k, v in options.items() if k != "mode"})
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
     return True
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
-    """Read CSV files written with :data:`CSV_OPTIONS` using an explicit schema (no inference)."""
-    return spark.read.schema(schema).options(**{**CSV_OPTIONS, **options}).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             options: dict[str, str] = ROUND_TRIP_OPTIONS) -> DataFrame:
+    """Read CSV files with an explicit schema (no inference)."""
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
-def stream_csv_writer(stream: DataFrame):
+def stream_csv_writer(stream: DataFrame, options: dict[str, str] = ROUND_TRIP_OPTIONS):
     """A CSV ``writeStream`` with the same quoting and space rules."""
     return stream.writeStream.format("csv").options(
-        **{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
+        **{k: v for k, v in options.items() if k != "mode"})
