@@ -79,10 +79,17 @@ def profile(contacts: DataFrame) -> DataFrame:
     shuffle of already-reduced pairs instead of one distinct aggregate per
     column.  Text is compared as is; numbers and dates keep distinct text.
     """
-    text_columns = {f.name for f in contacts.schema.fields if f.dataType.simpleString() == "string"}
+    types = {f.name: f.dataType.simpleString() for f in contacts.schema.fields}
+    text_columns = {c for c, t in types.items() if t == "string"}
     columns = contacts.columns
+
+    def as_text(c: str):
+        # Adding +0.0 folds -0.0 into 0.0, so equal numbers give equal text.
+        value = F.col(c) + F.lit(0.0) if types[c] in ("double", "float") else F.col(c)
+        return value.cast("string")
+
     pairs = contacts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+        F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value"),
                  F.lit(c in text_columns).alias("is_text"))
         for c in columns])).alias("p")).select("p.*")
     per_value = pairs.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
