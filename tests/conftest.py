@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -55,24 +56,28 @@ def duckdb_frame(base_dir: str, sql: str):
 
 
 def _norm(value):
+    """Comparable form of a cell: pandas NA and NaN as None, whole floats as int,
+    midnight datetimes as dates, decimals as floats, floats to ten significant digits."""
     if value is None:
         return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, 9)
     try:
         import pandas as pd
-        if value is pd.NaT or (not isinstance(value, str) and pd.isna(value)):
+        if not isinstance(value, (str, bytes, list, dict, tuple)) and pd.isna(value):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(value, float):
+        if math.isnan(value):
+            return None
+        return int(value) if value.is_integer() and abs(value) < 2**53 else float(f"{value:.10g}")
     if hasattr(value, "to_pydatetime"):
         value = value.to_pydatetime()
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
+    if getattr(value, "tzinfo", None) is not None:
         value = value.replace(tzinfo=None)
-    if hasattr(value, "is_integer") and not isinstance(value, float):  # Decimal
-        return round(float(value), 9)
+    if isinstance(value, datetime.datetime) and value.time() == datetime.time(0):
+        return value.date()
+    if type(value).__name__ == "Decimal":
+        return _norm(float(value))
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
