@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
 from marquee.jobs import analysis, streams, warehouse
 from marquee.operators import models, star
@@ -21,6 +23,8 @@ MID = os.path.join(data_root(), "sf0.01") if os.environ.get("TEST_DATA_DIR") els
 def test_approx_distinct_within_bounds(spark, small_dir):
     got = analysis.approx_distinct_campaigns_monthly_job(spark, small_dir).toPandas()
     exact = duckdb_frame(small_dir, analysis.APPROX_DISTINCT_CAMPAIGNS_MONTHLY_SQL)
+    for frame in (got, exact):
+        frame["month_date"] = pd.to_datetime(frame["month_date"])
     merged = got.merge(exact, on=["month_date", "channel_type"], how="outer", suffixes=("", "_x"))
     err = (merged["approx_campaigns"] - merged["approx_campaigns_x"]).abs() / merged["approx_campaigns_x"]
     assert (err <= 0.10).all() and (err <= 0.05).mean() >= 0.95
@@ -127,7 +131,7 @@ def test_stream_drain_restarts_without_loss_or_repeats(spark, small_dir):
 
 def test_publish_keeps_a_campaign_in_one_partition(spark, small_dir):
     records = streams.stream_publish_records_job(spark, small_dir)
-    per_id = records.groupBy("Campaign_ID").agg({"partition": "count_distinct"}).toPandas()
+    per_id = records.groupBy("Campaign_ID").agg(F.count_distinct("partition")).toPandas()
     assert (per_id.iloc[:, 1] == 1).all()
     assert records.filter("partition < 0 OR partition > 9").count() == 0
 
