@@ -210,6 +210,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "item_id").agg(F.max("matched_bytes").alias("matched_bytes"), F.min("edits").alias("edits"))
 
 
+def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns included, whose text holds no passage of a benchmark item."""
+    at = docs.columns.index("text")
+    for index in benchmark_blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                raw, offsets = normalise(*texts.string_buffers(batch.column(at).fill_null("")))
+                clean = np.ones(batch.num_rows, bool)
+                clean[[f[0] for f in shared.value.find(raw, offsets)]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
+
+
 def decontamination_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages in the whole document table."""
     return find_passages(texts.documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))

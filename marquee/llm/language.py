@@ -140,6 +140,19 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
     return texts.id_and_text(docs).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE) -> DataFrame:
+    """The rows of ``docs``, all columns included, whose text has a language; those that get ``und`` go."""
+    model = Profiles(profiles, size)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [t.is_valid and model.predict(t.as_py())[0] != UNKNOWN for t in batch.column(at)]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema) if profiles else docs
+
+
 def language_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learned from the training part of the labelled ones."""
     docs = texts.documents(spark, base_dir)

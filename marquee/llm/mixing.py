@@ -147,6 +147,20 @@ def mix(docs: DataFrame, domain: str = "lang", shares: dict[str, float] | None =
         F.map_from_arrays(names, "p").alias("posteriors"), rate(theta).alias("rate"))
 
 
+def apply_rates(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as its rate says, so that the token shares meet the targets.
+
+    Rates are scaled so that the lowest one above 0 becomes 1: no document with a rate is lost,
+    and documents of scarce domains repeat.  The fraction of a rate is settled by a hash of the id, the
+    same in every run.  Rows with a null id stay as they are.
+    """
+    lowest = mixed.filter("rate > 0").agg(F.min("rate")).first()[0] or 1.0
+    share = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    times = mixed.select("doc_id", F.floor(F.col("rate") / lowest + 1e-9 + share).cast("int").alias("_times"))
+    rows = docs.join(times, "doc_id", "left").withColumn("_times", F.coalesce("_times", F.lit(1)))
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*docs.columns)
+
+
 def mixing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rates that even out the languages of the whole document table."""
     return mix(texts.documents(spark, base_dir))

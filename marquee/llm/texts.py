@@ -88,20 +88,37 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def window_hashes(h: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each run of ``width`` consecutive values, by doubling; result i covers h[i:i+width]."""
-    out, done, power, span = None, 0, h, 1
-    rest = width
-    while rest:
-        if rest & 1:
+    """Hash of each run of ``width`` consecutive values: a polynomial in ``MIX``, built by doubling.
+
+    Result i covers ``h[i:i + width]``; fewer values than ``width`` give none.
+    """
+    if len(h) < width:
+        return np.zeros(0, U)
+    out, power, span, rest = None, h, 1, width
+    factor = int(MIX)
+    done = 0
+    while True:
+        if rest & 1:  # the runs so far, followed by the next ``span`` values
             if out is None:
-                out = power
+                out = power.copy()
             else:
-                n = min(len(out), max(0, len(power) - done))
-                out = mix64(out[:n] * MIX + power[done:done + n])
+                n = len(power) - done
+                out = out[:n] * U(factor) + power[done:]
             done += span
         rest >>= 1
-        if rest:
-            n = max(0, len(power) - span)
-            power = mix64(power[:n] * MIX + power[span:span + n])
-            span *= 2
-    return out[:max(0, len(h) - width + 1)]
+        if not rest:
+            return mix64(out)
+        power = power[:-span] * U(factor) + power[span:]
+        factor = factor * factor % (1 << 64)
+        span *= 2
+
+
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each run of ``width`` values; fewer values than that give none."""
+    if len(values) < width:
+        return values[:0]
+    out, span = values, 1
+    while 2 * span <= width:
+        out = pick(out[:-span], out[span:])
+        span *= 2
+    return pick(out[:len(out) - (width - span)], out[width - span:]) if width > span else out
