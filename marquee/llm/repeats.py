@@ -3,8 +3,8 @@
 Documents are packed, in ascending id order, into chunks of a few MB that are
 stored once in the session's shared folder.  To ask which hashes of a chunk also occur
 elsewhere, every chunk sends its distinct hashes to buckets by hash value, a bucket
-compares what it gets, and each chunk gets back those that other chunks have too.  A
-passage that a third of all documents share thus reaches its bucket once for each chunk.
+compares what it gets, and each chunk gets back two bits for every hash: whether any other chunk
+has it, and whether an earlier one does.  A passage that a third of all documents share thus reaches its bucket once for each chunk.
 Both kinds of duplicate removal ask twice: first with sparse anchors, then with the
 full-length windows around anchors that were found.
 """
@@ -81,29 +81,26 @@ def pack(docs: DataFrame) -> DataFrame:
 
 
 def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Chunk, list[tuple[np.ndarray, np.ndarray]]]]:
-    """Number and content of each chunk, and the answers it got: (hashes, whether an earlier chunk has them)."""
+    """Number and content of each chunk, and the answers it got, to be read with ``lookup``."""
     for batch in batches:
         for i in range(batch.num_rows):
             number, size, ids, offsets, text, *answers = (batch.column(j)[i] for j in range(batch.num_columns))
             raw = np.frombuffer(pa.decompress(text.as_buffer(), size.as_py(), "zstd"), np.uint8)
             got = []
             for answer in answers:
-                pieces = answer.as_py() or []
-                hashes = np.frombuffer(b"".join(p["hashes"] for p in pieces), np.uint64)
-                earlier = np.frombuffer(b"".join(p["earlier"] for p in pieces), bool)
-                order = np.argsort(hashes)
-                got.append((hashes[order], earlier[order]))
+                parts = sorted(answer.as_py() or [], key=lambda p: p["bucket"])
+                got.append(tuple(np.concatenate([np.unpackbits(np.frombuffer(p[k], np.uint8), count=p["n"]) for p in parts]
+                                                or [np.zeros(0, np.uint8)]).astype(bool) for k in ("found", "earlier")))
             yield number.as_py(), Chunk(np.frombuffer(ids.as_py(), np.int64), np.frombuffer(offsets.as_py(), np.int64), raw), got
 
 
-def among(values: np.ndarray, answer: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each value, whether the answer holds it, and whether an earlier chunk does."""
-    hashes, earlier = answer
-    if not len(hashes):
-        return np.zeros(len(values), bool), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(hashes, values), len(hashes) - 1)
-    found = hashes[at] == values
-    return found, found & earlier[at]
+def lookup(values: np.ndarray, answer: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash that was asked for, whether another chunk has it, and whether an earlier one does.
+
+    ``values`` must be all hashes of the question, in any order: the answer has no hashes of its own.
+    """
+    _, group = np.unique(values, return_inverse=True)
+    return answer[0][group], answer[1][group]
 
 
 def ask(chunks: DataFrame, hashes_of: Callable[[Chunk, list], np.ndarray], answer: str) -> DataFrame:
@@ -117,34 +114,35 @@ def ask(chunks: DataFrame, hashes_of: Callable[[Chunk, list], np.ndarray], answe
             # Buckets are ranges of the hash, so the sorted hashes of one lie side by side.
             bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            parts = [hashes[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(hashes)])]
+            # Byte by byte, sorted values leave long runs in their high bytes, which the shuffle compresses.
+            parts = [hashes[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(cuts, [*cuts[1:], len(hashes)])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[cuts]), pa.array([number] * len(cuts), pa.int64()), pa.array(parts, pa.binary())],
                 ["bucket", "chunk", "hashes"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
-        parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")]
-        hashes, sender = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+        parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
+                 for x in table.column("hashes")]
+        ends = np.cumsum([0, *map(len, parts)])
+        hashes = np.concatenate(parts)
         order = np.argsort(hashes, kind="stable")  # equal hashes stay in the order of their chunks
-        hashes, sender = hashes[order], sender[order]
-        same = hashes[1:] == hashes[:-1]
-        earlier = np.concatenate([[False], same])
-        shared = earlier | np.concatenate([same, [False]])
-        hashes, sender, earlier = hashes[shared], sender[shared], earlier[shared]
-        order = np.argsort(sender, kind="stable")
-        ends = np.searchsorted(sender[order], np.arange(len(parts) + 1))
-        rows = [(i, order[a:b]) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
-        return pa.table({"chunk": table.column("chunk").take(pa.array([i for i, _ in rows], pa.int64())),
-                         "hashes": pa.array([hashes[o].tobytes() for _, o in rows], pa.binary()),
-                         "earlier": pa.array([earlier[o].tobytes() for _, o in rows], pa.binary())})
-
-    sent = chunks.mapInArrow(send, "bucket bigint, chunk bigint, hashes binary")
-    found = sent.groupBy("bucket").applyInArrow(compare, "chunk bigint, hashes binary, earlier binary")
+        same = np.diff(hashes[order]) == 0
+        found, earlier = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+        earlier[order[1:]] = same
+        found[order[:-1]] = same
+        found |= earlier
+        bits = [[np.packbits(x[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])] for x in (found, earlier)]
+        return pa.table({"bucket": table.column("bucket"), "chunk": table.column("chunk"), "n": pa.array(np.diff(ends)),
+                         "found": pa.array(bits[0], pa.binary()), "earlier": pa.array(bits[1], pa.binary())})
+
+    kind = "bucket bigint, chunk bigint, n bigint, found binary, earlier binary"
     path = run_dir(spark, "answers")
-    found.write.option("compression", "none").parquet(path)
-    found = spark.read.schema("chunk bigint, hashes binary, earlier binary").parquet(path)
-    return chunks.join(found.groupBy("chunk").agg(F.collect_list(F.struct("hashes", "earlier")).alias(answer)), "chunk", "left")
+    sent = chunks.mapInArrow(send, "bucket bigint, chunk bigint, hashes binary")
+    sent.groupBy("bucket").applyInArrow(compare, kind).write.parquet(path)
+    found = spark.read.schema(kind).parquet(path).groupBy("chunk").agg(
+        F.collect_list(F.struct("bucket", "n", "found", "earlier")).alias(answer))
+    return chunks.join(found, "chunk", "left")
 
 
 def local_repeats(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,16 +163,14 @@ def near(marked: np.ndarray, ahead: int) -> np.ndarray:
 
 
 def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
-    """Which of ``n`` positions lie in a window of ``width`` that begins at one of ``starts``."""
+    """Which of ``n`` positions lie in a window of ``width`` that begins at one of ``starts``, each given once."""
     change = np.zeros(n + 1, np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, np.minimum(starts + width, n), -1)
+    change[starts] += 1
+    change[starts + width] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
-def older_copies(chunk: Chunk, answer: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, whether an equal text exists at all, and whether one stands before it."""
-    own = chunk.text_hashes()
+def copies(own: np.ndarray, elsewhere: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the hashes of whole texts and their answer: whether an equal text exists, and whether one stands before it."""
     again, first = local_repeats(own, np.arange(len(own)))
-    elsewhere, earlier = among(own, answer)
     return again | elsewhere, earlier | (first < np.arange(len(own)))

@@ -40,15 +40,19 @@ class Words:
         at = np.flatnonzero(np.isin(self.place % PERIOD, COVER) & (self.left >= ANCHOR))
         return at, texts.window_hashes(self.hashes, ANCHOR)[at]
 
-    def windows(self, chunk: repeats.Chunk, answer: tuple) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes of the windows that hold a repeated anchor."""
+    def windows(self, chunk: repeats.Chunk, answer: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions and hashes of the windows that hold a repeated anchor, and which texts have an exact copy.
+
+        Of equal texts only the first one has windows; the others would only repeat them.
+        """
         at, hashes = self.anchors()
-        found = repeats.among(hashes, answer)[0] | repeats.local_repeats(hashes, at)[0]
+        own, n = chunk.text_hashes(), len(hashes)
+        found, earlier = repeats.lookup(np.concatenate([hashes, own]), answer)
+        copied, older = repeats.copies(own, found[n:], earlier[n:])
         marked = np.zeros(len(self.starts), bool)
-        marked[at[found]] = True
-        _, older = repeats.older_copies(chunk, answer)
+        marked[at[found[:n] | repeats.local_repeats(hashes, at)[0]]] = True
         start = np.flatnonzero(repeats.near(marked, PERIOD - 1) & (self.left >= WINDOW) & ~older[self.owner])
-        return start, texts.window_hashes(self.hashes, WINDOW)[start]
+        return start, texts.window_hashes(self.hashes, WINDOW)[start], copied
 
 
 def _anchor_hashes(chunk: repeats.Chunk, _: list) -> np.ndarray:
@@ -81,9 +85,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk, (anchors, windows) in repeats.unpacked(batches):
             words = Words(chunk)
-            copied, _ = repeats.older_copies(chunk, anchors)
-            start, hashes = words.windows(chunk, anchors)
-            again = repeats.among(hashes, windows)[0] | repeats.local_repeats(hashes, start)[0]
+            start, hashes, copied = words.windows(chunk, anchors)
+            again = repeats.lookup(hashes, windows)[0] | repeats.local_repeats(hashes, start)[0]
             n = np.diff(words.first)
             gone = repeats.covered(start[again], WINDOW, len(words.starts)) | (copied & (n >= WINDOW))[words.owner]
             out, cuts = _kept_text(chunk, words, ~gone)

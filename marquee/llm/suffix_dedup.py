@@ -29,30 +29,41 @@ def _left(chunk: repeats.Chunk) -> np.ndarray:
     return np.repeat(chunk.offsets[1:], np.diff(chunk.offsets)) - np.arange(len(chunk.raw))
 
 
-def _anchors(chunk: repeats.Chunk, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sampled positions and the hashes of the ``ANCHOR`` bytes from there on."""
+def _anchors(chunk: repeats.Chunk, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sampled positions, the hashes of the ``ANCHOR`` bytes from every position on, and the smallest one in each window."""
     grams = texts.window_hashes(chunk.raw.astype(np.uint64), ANCHOR)
     smallest = texts.sliding(grams, SPREAD, np.minimum)
     smallest[left[:len(smallest)] < WINDOW] = 0  # windows that would reach into the next document
     padded = np.concatenate([np.zeros(SPREAD - 1, np.uint64), smallest, np.zeros(SPREAD - 1, np.uint64)])
     at = np.flatnonzero(texts.sliding(padded, SPREAD, np.maximum)[:len(grams)] == grams)
-    return at, grams[at]
+    return at, grams, smallest
 
 
-def _windows(chunk: repeats.Chunk, answer: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows that hold a repeated anchor, without copies of earlier texts."""
+def _windows(chunk: repeats.Chunk, answer: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the windows that hold a repeated anchor, and which texts an earlier chunk has.
+
+    Of equal texts only the first one has windows; the others would only repeat them.
+    """
     left = _left(chunk)
-    at, hashes = _anchors(chunk, left)
-    found = repeats.among(hashes, answer)[0] | repeats.local_repeats(hashes, at)[0]
+    at, grams, smallest = _anchors(chunk, left)
+    hashes = grams[at]
+    own, n = chunk.text_hashes(), len(hashes)
+    found, earlier = repeats.lookup(np.concatenate([hashes, own]), answer)
+    _, older = repeats.copies(own, found[n:], earlier[n:])
+    again = found[:n] | repeats.local_repeats(hashes, at)[0]
     marked = np.zeros(len(chunk.raw), bool)
-    marked[at[found]] = True
-    _, older = repeats.older_copies(chunk, answer)
+    marked[at[again]] = True
     start = np.flatnonzero(repeats.near(marked, SPREAD - 1) & (left >= WINDOW) & ~older[chunk.owner()])
-    return start, texts.window_hashes(chunk.raw.astype(np.uint64), WINDOW)[start]
+    # An equal window has the same smallest anchor, so that very one must be repeated.
+    start = start[np.isin(smallest[start], np.unique(hashes[again]))]
+    # Three anchors side by side, the last two overlapping, hold all bytes of a window.
+    whole = grams[start] * texts.MIX + grams[start + ANCHOR]
+    return start, texts.mix64(texts.mix64(whole) * texts.MIX + grams[start + WINDOW - ANCHOR]), earlier[n:]
 
 
 def _anchor_hashes(chunk: repeats.Chunk, _: list) -> np.ndarray:
-    return np.concatenate([_anchors(chunk, _left(chunk))[1], chunk.text_hashes()])
+    at, grams, _ = _anchors(chunk, _left(chunk))
+    return np.concatenate([grams[at], chunk.text_hashes()])
 
 
 def _window_hashes(chunk: repeats.Chunk, got: list) -> np.ndarray:
@@ -71,11 +82,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for _, chunk, (anchors, windows) in repeats.unpacked(batches):
             n, owner = np.diff(chunk.offsets), chunk.owner()
             rank = np.searchsorted(chunk.ids, chunk.ids)  # equal ids have equal ranks
-            own = chunk.text_hashes()
-            whole = (repeats.among(own, anchors)[1] | (repeats.local_repeats(own, rank)[1] < rank)) & (n >= WINDOW)
-            start, hashes = _windows(chunk, anchors)
+            start, hashes, earlier = _windows(chunk, anchors)
+            whole = (earlier | (repeats.local_repeats(chunk.text_hashes(), rank)[1] < rank)) & (n >= WINDOW)
             by = rank[owner[start]]
-            again = repeats.among(hashes, windows)[1] | (repeats.local_repeats(hashes, by)[1] < by)
+            again = repeats.lookup(hashes, windows)[1] | (repeats.local_repeats(hashes, by)[1] < by)
             gone = repeats.covered(start[again], WINDOW, len(chunk.raw)) | whole[owner]
             first = gone.copy()
             first[1:] &= ~gone[:-1] | (owner[1:] != owner[:-1])
