@@ -111,7 +111,8 @@ def conversion_anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
     stats = (rows.groupBy(F.col("channel_id").alias("s_channel"), F.col("month_date").alias("s_month"))
              .agg(F.avg("conversion_rate").alias("group_mean"),
                   F.stddev_pop("conversion_rate").alias("group_stddev")))
-    joined = rows.join(stats, rows["channel_id"].eqNullSafe(stats["s_channel"])
+    # One row for each channel and month, so always small enough to broadcast.
+    joined = rows.join(F.broadcast(stats), rows["channel_id"].eqNullSafe(stats["s_channel"])
                        & (rows["month_date"] == stats["s_month"]))
     z = (F.col("conversion_rate") - F.col("group_mean")) / F.col("group_stddev")
     return (joined.filter((F.col("group_stddev") > 0)
@@ -137,7 +138,8 @@ def location_concentration(clean: DataFrame) -> DataFrame:
     above = Window.orderBy(F.col("rows").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = histogram.select("rows", (F.coalesce(F.sum("locations").over(above), F.lit(0)) + 1)
                              .cast("int").alias("rank"))
-    return (per_location.join(ranks, "rows")
+    # Distinct counts add up to at most all rows, so a trillion rows have at most 1.5 million of them.
+    return (per_location.join(F.broadcast(ranks), "rows")
             .select("location", F.col("rows").cast("bigint"),
                     (F.col("rows") / total).cast("double").alias("share"), "rank"))
 

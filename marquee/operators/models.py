@@ -76,6 +76,8 @@ def kmeans_segments(clean: DataFrame, k: int = 5, seed: int = 7, max_rounds: int
         previous, centroids = centroids, new
         if changed == 0 and len(stats) == k:
             break
+    else:
+        raise RuntimeError(f"no stable assignment to {k} non-empty segments after {max_rounds} rounds")
     result = z.withColumn("cluster", _nearest(_distances(centroids, features)))
     dist = _distances(centroids, features)
     own = None

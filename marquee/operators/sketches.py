@@ -6,7 +6,7 @@
 * frequent locations: a mergeable Misra-Gries summary built per partition
   (``mapInPandas``) and merged by key, so the shuffle carries at most
   ``counters`` rows per partition whatever the number of distinct locations;
-* sampled totals: a seeded Bernoulli row sample scaled by the sampling rate.
+* sampled totals: a seeded row sample scaled by the sampling rate.
 """
 
 from __future__ import annotations
@@ -78,8 +78,13 @@ def frequent_items(df: DataFrame, column: str, k: int = 10, counters: int = 2000
 
 
 def sampled_sum_estimate(wide_monthly: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Total clicks per channel estimated from a seeded Bernoulli sample of the rows."""
-    sample = wide_monthly.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Total clicks per channel estimated from a seeded sample of the rows.
+
+    Rows are drawn by a hash of the seed and all their values, so one seed gives the same
+    sample however the rows are ordered or partitioned.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in wide_monthly.columns]), F.lit(1_000_000))
+    sample = wide_monthly.filter(draw < int(fraction * 1_000_000))
     return (sample.groupBy("channel_type")
             .agg(F.count(F.lit(1)).cast("bigint").alias("sampled_rows"),
                  (F.coalesce(F.sum("clicks"), F.lit(0)) / F.lit(fraction)).cast("double")

@@ -91,7 +91,7 @@ def pending(raw: DataFrame, log: DataFrame | None) -> DataFrame:
 
 
 def record_applied(rows: DataFrame, log_dir: str) -> None:
-    (rows.select(DELIVERY, "landed_at").distinct().coalesce(1)
+    (rows.groupBy(DELIVERY).agg(F.min("landed_at").alias("landed_at")).coalesce(1)
      .write.json(f"{log_dir}/run-{uuid.uuid4().hex[:12]}"))
 
 

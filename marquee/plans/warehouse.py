@@ -33,8 +33,9 @@ def run_cleaning(store: TableStore, raw: DataFrame) -> DataFrame:
 
 
 def run_quarantine(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Store raw rows that break a validation rule, with the rule; return them."""
-    _, bad = cleaning.split_quarantine(raw)
+    """Store raw rows that break a validation rule, with the rule, and clean and store the others; return the former."""
+    good, bad = cleaning.split_quarantine(raw)
+    store.write("valid_campaigns", cleaning.clean_campaigns(good.select(*RAW_DATA_COLUMNS)))
     store.write("quarantine", bad.select(*RAW_DATA_COLUMNS, "source_file", "reason"))
     return store.read("quarantine")
 

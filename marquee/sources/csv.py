@@ -15,6 +15,7 @@ string on the way back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -35,6 +36,29 @@ NULL_MARKER = "\\N"
 ROUND_TRIP_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARKER}
 
 
+# How a backslash, a line feed and a carriage return are written in files that must keep them.
+ESCAPES = (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _texts(df: DataFrame, pairs) -> DataFrame:
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            text = F.col(f"`{field.name}`")
+            for old, new in pairs:
+                text = F.replace(text, F.lit(old), F.lit(new))
+            df = df.withColumn(field.name, text)
+    return df
+
+
+def escaped(df: DataFrame) -> DataFrame:
+    """Text columns without line breaks, so that each row is one line and no text equals the NULL marker."""
+    return _texts(df, ESCAPES)
+
+
+def unescaped(df: DataFrame) -> DataFrame:
+    return _texts(df, [(new, old) for old, new in reversed(ESCAPES)])
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
               partition_by: str | None = None, options: dict[str, str] = ROUND_TRIP_OPTIONS) -> bool:
     """Write ``df`` as CSV files with a header; returns False (and writes nothing) for empty input.
@@ -43,6 +67,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     """
     if df.isEmpty():
         return False
+    df = escaped(df) if options.get("nullValue") == NULL_MARKER else df
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode(mode).options(**{k: v for k, v in options.items() if k != "mode"})
     if partition_by:
@@ -54,10 +79,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              options: dict[str, str] = ROUND_TRIP_OPTIONS) -> DataFrame:
     """Read CSV files with an explicit schema (no inference)."""
-    return spark.read.schema(schema).options(**options).csv(path)
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    return unescaped(rows) if options.get("nullValue") == NULL_MARKER else rows
 
 
 def stream_csv_writer(stream: DataFrame, options: dict[str, str] = ROUND_TRIP_OPTIONS):
     """A CSV ``writeStream`` with the same quoting and space rules."""
-    return stream.writeStream.format("csv").options(
+    rows = escaped(stream) if options.get("nullValue") == NULL_MARKER else stream
+    return rows.writeStream.format("csv").options(
         **{k: v for k, v in options.items() if k != "mode"})
