@@ -192,7 +192,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in texts.slices(whole)):
                 raw, offsets = normalise(*texts.string_buffers(batch.column(1)))
                 ids = batch.column(0)
                 found = list(shared.value.find(raw, offsets))
@@ -217,7 +217,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in texts.slices(whole, at)):
                 raw, offsets = normalise(*texts.string_buffers(batch.column(at).fill_null("")))
                 clean = np.ones(batch.num_rows, bool)
                 clean[[f[0] for f in shared.value.find(raw, offsets)]] = False

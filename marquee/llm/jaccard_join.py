@@ -51,7 +51,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     seeds = texts.mix64(np.arange(1, RUNS * LEVELS + 1, dtype=np.uint64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in texts.slices(whole)):
             ids, sets = batch.column(0), shingles(*texts.string_buffers(batch.column(1)))
             kept = np.flatnonzero([len(s) > 0 for s in sets])
             if not len(kept):
@@ -152,7 +152,7 @@ def compare(docs: DataFrame, members: DataFrame) -> DataFrame:
                                            F.flatten(F.collect_list(pair)).alias("places"), F.first("copies").alias("copies"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in texts.slices(whole)):
             sets = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in shingles(*texts.string_buffers(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), *batch.columns[2:]],
                                              ["doc_id", "tokens", "buckets", "places", "copies"])

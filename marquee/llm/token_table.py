@@ -43,7 +43,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = tokenizer.encoder(content.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in texts.slices(batch):
                 ids = [np.array([*enc.encode(t), end_id], np.int32) for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
@@ -55,12 +55,6 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             .write.options(**ORC_OPTIONS).orc(path))
 
 
-def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch, so that a task holds the results of a few hundred documents at once."""
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def read_token_table(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
     """The stored rows, or those of ``doc_ids`` alone; the filter reaches the stripe and row-group indexes."""
     table = spark.read.schema("doc_id bigint, ids array<int>").orc(path)
