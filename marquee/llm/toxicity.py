@@ -204,6 +204,8 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the training part of the labelled ones."""
     docs = texts.documents(spark, base_dir)
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic").filter(training_part())
-    grammar = learn_grammar(docs.select("doc_id", "text").join(labels, "doc_id"))
+    # Sampled before the join, the labels are about SAMPLE_ROWS rows at most, and no text has to be shuffled.
+    labels = bounded_sample(labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL"), SAMPLE_ROWS)
+    grammar = learn_grammar(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     found = score_toxicity(docs, grammar)
     return found.select("doc_id", (~training_part()).alias("held_out"), "score", "predicted")
