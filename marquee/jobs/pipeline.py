@@ -12,7 +12,7 @@ from marquee.jobs.warehouse import clean
 from marquee.plans import deliveries as D
 from marquee.plans import warehouse as plan
 from marquee.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_DATA_COLUMNS
-from marquee.session import run_dir
+from marquee.session import run_dir, warehouse_dir
 from marquee.sources import tables
 from marquee.sources.csv import CSV_OPTIONS, read_csv, write_csv
 from marquee.sources.store import TableStore
@@ -33,8 +33,7 @@ def land_campaign_file_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the deliveries' CSV files as Parquet in the raw zone behind a catalog table."""
     folder = run_dir(spark, "land_campaign_file")
     source = _stand_in_csv(tables.campaign_raw(spark, base_dir), f"{folder}/deliveries")
-    table = f"campaign_landing_{uuid.uuid4().hex[:8]}"
-    return D.land_campaign_csv(spark, source, "campaigns.csv", TableStore(spark, f"{folder}/zone"), table)
+    return D.land_campaign_csv(spark, source, "campaigns.csv", TableStore(spark, warehouse_dir(spark)), "campaign_landing")
 
 
 LAND_CAMPAIGN_FILE_SQL = f"SELECT {DATA} FROM campaign_raw"
@@ -131,7 +130,7 @@ FROM k"""
 def batch_entry_monthly_channel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The weekly batch run end to end; returns its stored monthly channel report."""
     tables_out = plan.run_batch(spark, tables.campaign_raw(spark, base_dir),
-                                run_dir(spark, "batch_entry_monthly_channel"))
+                                warehouse_dir(spark))
     report = tables_out["monthly_by_channel"]
     return report.orderBy(*[F.col(c).asc_nulls_last() for c in ["month_date", "channel_type"]])
 

@@ -45,16 +45,7 @@ def check_relationships_job(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = TableStore(spark, run_dir(spark, "check_relationships"))
     cleaned = plan.run_cleaning(stored, tables.campaign_raw(spark, base_dir))
     fact = star.fact_marketing(cleaned)
-    parts = []
-    for column, table in FACT_KEYS.items():
-        dim = star.build_dimension(cleaned, CODE_BOOKS[table])
-        parts.append(quality.check_relationships(fact, column, dim, column)
-                     .select(F.lit(column).alias("column_name"),
-                             F.col("value").cast("int").alias("value"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return quality.missing_keys(fact, star.build_dimensions(cleaned))
 
 
 def check_unique_combination_job(spark: SparkSession, base_dir: str) -> DataFrame:

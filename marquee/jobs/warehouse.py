@@ -2,8 +2,8 @@
 
 Each ``*_job`` function takes ``(spark, base_dir)``, reads the landed tables
 under ``base_dir`` and returns a DataFrame.  Jobs whose purpose includes
-storing a table write it under a fresh folder of the session's shared
-checkpoint folder and return what they stored, read back.
+storing a table replace it in the warehouse folder, publish it in the catalog
+under its name and return what they stored, read back.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from marquee.jobs.sqlparts import (
 )
 from marquee.operators import cleaning, star
 from marquee.plans import warehouse as plan
-from marquee.session import run_dir
+from marquee.session import warehouse_dir
 from marquee.sources import tables
 from marquee.sources.store import TableStore
 
@@ -39,16 +39,19 @@ def wide_monthly_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.wide_monthly(fact(spark, base_dir))
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, run_dir(spark, job))
+def _store(spark: SparkSession) -> TableStore:
+    """The lasting warehouse, in which a rerun replaces the tables of the run before."""
+    return TableStore(spark, warehouse_dir(spark))
 
 
 # --- cleaning -----------------------------------------------------------------
 
 def clean_campaigns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the raw rows, store the clean table and its NULL profile; return the stored table."""
-    store = _store(spark, "clean_campaigns")
-    return plan.run_cleaning(store, tables.campaign_raw(spark, base_dir))
+    store = _store(spark)
+    cleaned = plan.run_cleaning(store, tables.campaign_raw(spark, base_dir))
+    store.publish(plan.CLEAN, plan.NULL_PROFILE)
+    return cleaned
 
 
 CLEAN_CAMPAIGNS_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean"
@@ -75,8 +78,10 @@ CAMPAIGN_NULL_PROFILE_SQL = "SELECT " + ", ".join(
 
 def quarantine_bad_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw rows breaking a validation rule, with the first rule broken; stored as a table."""
-    store = _store(spark, "quarantine_bad_rows")
-    return plan.run_quarantine(store, tables.campaign_raw(spark, base_dir))
+    store = _store(spark)
+    bad = plan.run_quarantine(store, tables.campaign_raw(spark, base_dir))
+    store.publish("quarantine", "valid_campaigns")
+    return bad
 
 
 QUARANTINE_BAD_ROWS_SQL = f"""
@@ -101,8 +106,9 @@ def _dimension_job(table: str):
     book = CODE_BOOKS[table]
 
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        store = _store(spark, table)
+        store = _store(spark)
         store.write(table, star.build_dimension(clean(spark, base_dir), book))
+        store.publish(table)
         return store.read(table)
 
     job.__name__ = f"{table}_job"
@@ -130,8 +136,10 @@ DIM_TARGET_AUDIENCE_SQL = DIMENSION_SQL["dim_target_audience"]
 
 def fact_marketing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The campaign fact, stored by month of date and read back."""
-    store = _store(spark, "fact_marketing")
-    return plan.store_fact(store, star.fact_marketing(clean(spark, base_dir)))
+    store = _store(spark)
+    stored = plan.store_fact(store, star.fact_marketing(clean(spark, base_dir)))
+    store.publish(plan.FACT)
+    return stored
 
 
 FACT_MARKETING_SQL = f"{WITH_FACT} SELECT * FROM fact"
@@ -139,8 +147,10 @@ FACT_MARKETING_SQL = f"{WITH_FACT} SELECT * FROM fact"
 
 def build_star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, then store the six dimensions and the fact; return the stored fact."""
-    store = _store(spark, "build_star_schema")
-    return plan.run_star_schema(store, tables.campaign_raw(spark, base_dir))["fact_marketing"]
+    store = _store(spark)
+    stored = plan.run_star_schema(store, tables.campaign_raw(spark, base_dir))
+    store.publish(plan.CLEAN, plan.NULL_PROFILE, *stored)
+    return stored[plan.FACT]
 
 
 BUILD_STAR_SCHEMA_SQL = FACT_MARKETING_SQL
@@ -166,8 +176,10 @@ WIDE_MONTHLY_SQL = f"{WITH_WIDE_MONTHLY} SELECT * FROM wide_monthly"
 
 def time_partitioned_performance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every wide outcome row with month_date, stored partitioned by month and read back."""
-    store = _store(spark, "time_partitioned_performance")
-    return plan.store_time_partitioned(store, wide_outcome_view(spark, base_dir))
+    store = _store(spark)
+    stored = plan.store_time_partitioned(store, wide_outcome_view(spark, base_dir))
+    store.publish(plan.TIME_PARTITIONED)
+    return stored
 
 
 TIME_PARTITIONED_PERFORMANCE_SQL = (
@@ -179,7 +191,7 @@ PRUNED_MONTH = "2024-03-01"
 
 def partition_pruned_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One month of the stored outcome rows; the scan lists only that month's folder."""
-    store = _store(spark, "partition_pruned_month")
+    store = _store(spark)
     plan.store_time_partitioned(store, wide_outcome_view(spark, base_dir))
     return plan.read_month(store, PRUNED_MONTH)
 

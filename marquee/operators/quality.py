@@ -94,6 +94,19 @@ def star_rules() -> list[Rule]:
     return rules
 
 
+def missing_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Non-NULL ids of the fact without a row in their dimension: ``column_name``, ``value``, ``n`` fact rows.
+
+    All six id columns are counted in one pass over the fact, and one anti join compares the counts.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in FACT_KEYS])
+    held = (fact.select(F.explode(pairs).alias("p")).select("p.*").filter("value IS NOT NULL")
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    known = reduce(DataFrame.unionByName, [
+        dims[table].select(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c, table in FACT_KEYS.items()])
+    return held.join(known, ["column_name", "value"], "left_anti")
+
+
 def quality_report(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Failure count of each star-schema rule, zero failures included.
 
@@ -120,13 +133,16 @@ def quality_report(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
             values = list(CODE_BOOKS[rule.table].labels)
             failures = check_accepted_values(df, rule.column, values).agg(
                 F.count(F.lit(1)).cast("bigint").alias("failures"))
-        elif rule.check == "relationships":
-            dim = tables[FACT_KEYS[rule.column]]
-            failures = check_relationships(df, rule.column, dim, rule.column).agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures"))
         else:
             continue
         parts.append(failures.select(F.lit(rule.table).alias("table_name"),
                                      F.lit(rule.column).alias("column_name"),
                                      F.lit(rule.check).alias("check_name"), "failures"))
+    orphans = missing_keys(fact, dims)
+    counts = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("column_name") == c, F.col("n"))), F.lit(0)).alias(c)
+                           for c in FACT_KEYS])
+    parts.append(counts.select(F.explode(F.array(*[
+        F.struct(F.lit("fact_marketing").alias("table_name"), F.lit(c).alias("column_name"),
+                 F.lit("relationships").alias("check_name"), F.col(c).cast("bigint").alias("failures"))
+        for c in FACT_KEYS])).alias("r")).select("r.*"))
     return reduce(DataFrame.unionByName, parts)

@@ -3,17 +3,13 @@
 * distinct campaigns: HyperLogLog++ (``approx_count_distinct``), one small
   register array per group, merged across tasks;
 * ROI quantiles: the Greenwald-Khanna summary behind ``percentile_approx``;
-* frequent locations: a mergeable Misra-Gries summary built per partition
-  (``mapInPandas``) and merged by key, so the shuffle carries at most
-  ``counters`` rows per partition whatever the number of distinct locations;
+* frequent locations: Spark's frequent-items sketch (``approx_top_k``), of bounded
+  size whatever the number of distinct locations;
 * sampled totals: a seeded row sample scaled by the sampling rate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,46 +31,16 @@ def approx_roi_quantiles(wide_monthly: DataFrame, accuracy: int = 10000) -> Data
                                               for i, name in enumerate(["q25", "q50", "q75", "q95"])]))
 
 
-SUMMARY_SCHEMA = "item string, count bigint, decrement bigint"
-
-
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            c = batch["item"].dropna().value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        decrement = 0
-        if len(counts) > counters:
-            decrement = int(counts.iloc[counters])
-            counts = counts.iloc[:counters] - decrement
-            counts = counts[counts > 0]
-        out = pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
-        out["decrement"] = 0
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "decrement": [decrement]})])
-    return summarise
-
-
-def frequent_items(df: DataFrame, column: str, k: int = 10, counters: int = 2000) -> DataFrame:
+def frequent_items(df: DataFrame, column: str, k: int = 10, tracked: int = 100_000) -> DataFrame:
     """The ``k`` most frequent non-NULL values of ``column`` with approximate counts, in one pass.
 
-    Each partition keeps at most ``counters`` counters (Misra-Gries): counts
-    are under-estimated by at most the partition's decrement, and the total
-    decrement over all partitions is at most N / (counters + 1).  Merged
-    counters are reported plus half of that total, so every estimate is
-    within half the total decrement of the true count.
+    Counts are exact while there are fewer than about ``tracked`` distinct values.  Beyond that
+    rare values share counters, and the error stays below 5 / ``tracked`` of the number of rows.
     """
-    summaries = df.select(F.col(column).cast("string").alias("item")).mapInPandas(
-        _misra_gries(counters), SUMMARY_SCHEMA)
-    total_decrement = summaries.select(F.coalesce(F.sum("decrement"), F.lit(0))).scalar()
-    merged = (summaries.filter(F.col("item").isNotNull())
-              .groupBy("item").agg(F.sum("count").alias("count")))
-    estimate = (F.col("count") + F.floor(total_decrement / 2)).cast("bigint")
-    return (merged.select(F.col("item").alias(column), estimate.alias("approx_rows"))
-            .orderBy(F.col("approx_rows").desc(), F.col(column)).limit(k))
+    top = df.filter(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("approx_rows"))
+            .orderBy(F.col("approx_rows").desc(), F.col(column)))
 
 
 def sampled_sum_estimate(wide_monthly: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:

@@ -47,6 +47,19 @@ def build_dimension(clean: DataFrame, book: CodeBook) -> DataFrame:
             .orderBy(F.col(book.id_column).asc_nulls_last(), F.col(book.label_column).asc_nulls_last()))
 
 
+def distinct_labels(clean: DataFrame) -> DataFrame:
+    """Each distinct label of the six label columns as (clean_column, label), found in one pass."""
+    pairs = F.array(*[F.struct(F.lit(b.clean_column).alias("clean_column"), F.col(b.clean_column).alias("label"))
+                      for b in CODE_BOOKS.values()])
+    return clean.select(F.explode(pairs).alias("p")).select("p.*").distinct()
+
+
+def dimension_of_labels(labels: DataFrame, book: CodeBook) -> DataFrame:
+    """``build_dimension`` from the rows of ``distinct_labels``."""
+    own = labels.filter(F.col("clean_column") == book.clean_column)
+    return build_dimension(own.select(F.col("label").alias(book.clean_column)), book)
+
+
 def build_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
     """All six dimensions, keyed by table name."""
     return {name: build_dimension(clean, book) for name, book in CODE_BOOKS.items()}

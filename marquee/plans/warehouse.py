@@ -8,16 +8,18 @@ cuts the lineage that a retried task would otherwise recompute.
 
 from __future__ import annotations
 
-import uuid
+import threading
+import time
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.codebooks import CODE_BOOKS
+from marquee.functions.codebooks import CODE_BOOKS, CodeBook
 from marquee.operators import cleaning, marts, quality, star
-from marquee.schema import FACT_COLUMNS, RAW_DATA_COLUMNS
-from marquee.sources.store import TableStore
+from marquee.schema import FACT_COLUMNS, RAW_DATA_COLUMNS, WIDE_MONTHLY_COLUMNS, WIDE_OUTCOME_COLUMNS
+from marquee.sources import files
+from marquee.sources.store import TableStore, create_view
 
 FACT = "fact_marketing"
 CLEAN = "clean_campaigns"
@@ -54,9 +56,11 @@ def read_fact(store: TableStore) -> DataFrame:
 def run_star_schema(store: TableStore, raw: DataFrame) -> dict[str, DataFrame]:
     """Clean, then store six dimensions and the fact, each replaced in full."""
     clean = run_cleaning(store, raw)
+    store.write("campaign_labels", star.distinct_labels(clean))
+    labels = store.read("campaign_labels")
     out = {}
     for name, book in CODE_BOOKS.items():
-        store.write(name, star.build_dimension(clean, book))
+        store.write(name, star.dimension_of_labels(labels, book))
         out[name] = store.read(name)
     out[FACT] = store_fact(store, star.fact_marketing(clean))
     return out
@@ -81,31 +85,52 @@ def read_month(store: TableStore, month: str) -> DataFrame:
     return read_time_partitioned(store).filter(F.col("month_date") == F.lit(month).cast("date"))
 
 
+def create_wide_view(spark: SparkSession, name: str, books: tuple[CodeBook, ...], columns: list[str]) -> DataFrame:
+    """A catalog view on the published fact with the labels of the published dimensions in place of their ids."""
+    labels = {book.label_column: f"`{book.table}`.`{book.label_column}`" for book in books}
+    selected = ", ".join(labels.get(c, f"`{FACT}`.`{c}`") for c in columns)
+    joins = " ".join(f"LEFT JOIN `{b.table}` ON `{FACT}`.`{b.id_column}` = `{b.table}`.`{b.id_column}`" for b in books)
+    return create_view(spark, name, f"SELECT {selected} FROM `{FACT}` {joins}")
+
+
 @contextmanager
-def exclusive_run(spark: SparkSession, root: str):
-    """Hold a lock file under ``root`` for the duration of one run.
+def exclusive_run(spark: SparkSession, root: str, lease: float = 120.0):
+    """Let one run at a time work on the tables under ``root``.
 
-    Creation is atomic on Hadoop file systems, so a second concurrent run
-    fails fast instead of interleaving commits.  The lock is removed by the
-    run that created it, also when the run fails, so a retry can start.
+    Runs are numbered by marker files.  Creating one is atomic on Hadoop file systems, so of two
+    runs that start together one is refused.  A run renews its marker while it lives and marks its
+    end, also when it fails; a killed run stops renewing and gives way after ``lease`` seconds.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_run.lock")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.createNewFile(path):
-        raise RuntimeError(f"another run holds {path.toString()}")
+    folder = f"{root.rstrip('/')}/_runs"
+    markers = files.listing(spark, folder)
+    numbers = sorted(int(name) for name in markers if name.isdigit())
+    last = numbers[-1] if numbers else 0
+    if last and f"{last:08d}.done" not in markers and time.time() - markers[f"{last:08d}"] < lease:
+        raise RuntimeError(f"run {last} is still working on {root}")
+    own = f"{folder}/{last + 1:08d}"
+    if not files.create(spark, own):
+        raise RuntimeError(f"run {last + 1} has just started on {root}")
+    ended = threading.Event()
+
+    def renew() -> None:
+        while not ended.wait(lease / 6):
+            files.touch(spark, own)
+
+    threading.Thread(target=renew, daemon=True).start()
     try:
-        yield uuid.uuid4().hex
+        yield last + 1
     finally:
-        fs.delete(path, False)
+        ended.set()
+        files.create(spark, f"{own}.done")
 
 
 def run_batch(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataFrame]:
     """The weekly batch: land raw rows, clean, build the star, write marts and checks.
 
-    Returns every stored table, read back.  A failed run leaves earlier
-    committed versions untouched, and a retry over the same input commits
-    the same tables again.
+    Every stored table is published in the catalog under its own name once all of them are
+    complete, together with the views ``wide_outcome`` and ``wide_monthly``; the tables are also
+    returned, read back.  A failed run leaves earlier committed versions and published names
+    untouched, and a retry over the same input gives the same tables again.
     """
     store = TableStore(spark, root)
     with exclusive_run(spark, root):
@@ -113,16 +138,18 @@ def run_batch(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataF
         out = run_star_schema(store, store.read("raw_campaigns"))
         dims = {name: out[name] for name in CODE_BOOKS}
         fact = out[FACT]
-        outcome = star.wide_outcome(fact, dims)
-        monthly = star.wide_monthly(fact, dims)
+        outcome = store_time_partitioned(store, star.wide_outcome(fact, dims))
+        monthly = star.wide_monthly(fact)
         for name, mart in marts.OUTCOME_MARTS.items():
             store.write(name, mart(outcome))
-        time_partitioned = store_time_partitioned(store, outcome)
-        store.write("time_based_insights", marts.time_based_insights(time_partitioned))
+        store.write("time_based_insights", marts.time_based_insights(outcome))
         for name, mart in marts.MONTHLY_MARTS.items():
             store.write(name, mart(monthly))
         store.write("quality_report", quality.quality_report(fact, dims))
         names = (["raw_campaigns", CLEAN, NULL_PROFILE, FACT, TIME_PARTITIONED, "quality_report",
                   "time_based_insights"] + list(CODE_BOOKS) + list(marts.OUTCOME_MARTS)
                  + list(marts.MONTHLY_MARTS))
+        store.publish(*names)
+        create_wide_view(spark, "wide_outcome", star.OUTCOME_BOOKS, WIDE_OUTCOME_COLUMNS)
+        create_wide_view(spark, "wide_monthly", star.MONTHLY_BOOKS, WIDE_MONTHLY_COLUMNS)
         return {name: store.read(name) for name in names}

@@ -50,6 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The lasting folder of published tables, the same for every run and application."""
+    # Spark keeps each application's checkpoints in a folder of its own inside the configured one.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    folder = configured or shared_dir(spark).rsplit("/", 1)[0]
+    return f"{folder.rstrip('/')}/warehouse"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"

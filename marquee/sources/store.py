@@ -1,10 +1,14 @@
-"""A folder of versioned Parquet tables with commit records.
+"""A folder of versioned Parquet tables, published under names in the catalog.
 
 Each write of a table goes to a new version folder and becomes visible only
-when its commit record is written, after Spark's own job commit.  A rerun
-therefore replaces a table in full, a failed or interrupted run leaves the
-previous version in place, and nothing already stored is deleted or
-overwritten.  Readers always take the newest committed version.
+when its commit file exists, which is made after Spark's own job commit.  A
+rerun therefore replaces a table in full, and a failed or interrupted run
+leaves the previous version in place.  Readers take the newest committed version;
+a store object that has written a table itself goes on reading its own version, so
+that another run cannot change the inputs of the steps that follow.
+
+Versions that have been replaced stay on disk, because a running query may still read them.
+``superseded`` lists them, so that the owner of the folder can expire them.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sources import files
+
 COMMITS = "_commits"
 
 
@@ -39,34 +45,41 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, str] = {}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None,
-              tie_breaker: str | None = None) -> str:
-        """Store ``df`` as a new version of table ``name`` and commit it."""
-        version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+              tie_breaker: str | None = None, version: str | None = None) -> str:
+        """Store ``df`` as a new version of table ``name`` and commit it.
+
+        Versions are ordered by name; the default one starts with the time of the write.
+        """
+        version = f"{version or f'v{int(time.time() * 1000):013d}'}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
         if partition_by:
             write_partitioned(df, path, partition_by, tie_breaker)
         else:
             df.write.parquet(path)
-        commit = self.spark.createDataFrame(
-            [(version, path, partition_by)], "version string, path string, partition_by string")
-        commit.coalesce(1).write.json(f"{self.table_dir(name)}/{COMMITS}/{version}")
+        files.create(self.spark, f"{self.table_dir(name)}/{COMMITS}/{version}")
+        self._written[name] = path
         return path
 
+    def versions(self, name: str) -> list[str]:
+        """Committed versions of a table, oldest first."""
+        return sorted(files.listing(self.spark, f"{self.table_dir(name)}/{COMMITS}"))
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of committed versions that a newer one has replaced."""
+        return [f"{self.table_dir(name)}/{v}" for v in self.versions(name)[:-1]]
+
     def current_path(self, name: str) -> str | None:
-        """Folder of the newest committed version, None before the first commit."""
-        try:
-            commits = self.spark.read.json(f"{self.table_dir(name)}/{COMMITS}/*")
-        except Exception as exc:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        latest = commits.agg(F.max_by("path", "version").alias("path")).first()
-        return latest["path"] if latest else None
+        """Folder of the version to read, None before the first commit."""
+        if name in self._written:
+            return self._written[name]
+        versions = self.versions(name)
+        return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
 
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
@@ -76,3 +89,21 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
+
+    def publish(self, *names: str) -> None:
+        """Make the current version of each table readable in SQL under the table's name.
+
+        The name is a catalog view on the version's folder.  Replacing the view is one catalog
+        operation, so a reader sees either the old table or the new one.
+        """
+        for name in names:
+            path = self.current_path(name)
+            if path is None:
+                raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+            create_view(self.spark, name, f"SELECT * FROM parquet.`{path}`")
+
+
+def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace a catalog view, which is computed whenever it is read."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {query}")
+    return spark.table(name)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 CAMPAIGN_RAW = "campaign_raw"
 CAMPAIGN_MESSAGES = "campaign_messages"
 BANK_CONTACTS = "bank_contacts"
+CATALOG = "catalog:"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -14,7 +15,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<base_dir>/<name>.parquet``; filters and projections push into the scan."""
+    """A Parquet table ``<base_dir>/<name>.parquet``; filters and projections push into the scan.
+
+    With ``catalog:<database>`` in place of a folder, the catalog table of that name is read.
+    """
+    if base_dir.startswith(CATALOG):
+        return spark.table(f"{base_dir[len(CATALOG):]}.{name}")
     return spark.read.parquet(table_path(base_dir, name))
 
 

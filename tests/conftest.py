@@ -6,6 +6,7 @@ import datetime
 import math
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -43,7 +44,7 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duckdb_frame(base_dir: str, sql: str):
+def _duckdb(base_dir: str, sql: str):
     """Run DuckDB SQL over the Parquet tables of ``base_dir``, registered as views."""
     import duckdb
 
@@ -52,48 +53,37 @@ def duckdb_frame(base_dir: str, sql: str):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{base_dir}/{name}')")
     con.execute("SET TimeZone = 'UTC'")
-    return con.execute(sql).df()
+    return con.execute(sql)
+
+
+def duckdb_frame(base_dir: str, sql: str):
+    return _duckdb(base_dir, sql).df()
 
 
 def _norm(value):
-    """Comparable form of a cell: pandas NA and NaN as None, whole floats as int,
-    midnight datetimes as dates, decimals as floats, floats to ten significant digits."""
-    if value is None:
-        return None
-    try:
-        import pandas as pd
-        if not isinstance(value, (str, bytes, list, dict, tuple)) and pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
+    """Comparable form of a cell: whole floats as int, other floats to ten significant digits,
+    decimals as floats, midnight times as dates.  NaN and NULL stay apart."""
+    if isinstance(value, Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
-            return None
+            return "NaN"
         return int(value) if value.is_integer() and abs(value) < 2**53 else float(f"{value:.10g}")
-    if hasattr(value, "to_pydatetime"):
-        value = value.to_pydatetime()
-    if getattr(value, "tzinfo", None) is not None:
+    if isinstance(value, datetime.datetime):
         value = value.replace(tzinfo=None)
-    if isinstance(value, datetime.datetime) and value.time() == datetime.time(0):
-        return value.date()
-    if type(value).__name__ == "Decimal":
-        return _norm(float(value))
-    if hasattr(value, "item"):
-        return _norm(value.item())
+        return value.date() if value.time() == datetime.time(0) else value
     return value
 
 
-def rows_of(pdf, columns):
-    return sorted((tuple(_norm(v) for v in row) for row in pdf[columns].itertuples(index=False)),
-                  key=repr)
+def _rows(table):
+    return sorted((tuple(map(_norm, row.values())) for row in table.to_pylist()), key=repr)
 
 
-def assert_same_bag(spark_df, expected_pdf):
-    """The Spark result and the DuckDB result hold the same rows (floats to 1e-9)."""
-    got = spark_df.toPandas()
-    columns = list(got.columns)
-    assert list(expected_pdf.columns) == columns
-    a, b = rows_of(got, columns), rows_of(expected_pdf, columns)
+def assert_same_bag(spark_df, base_dir: str, sql: str):
+    """The Spark result and that of DuckDB SQL over the same tables hold the same rows (floats to ten digits)."""
+    got, expected = spark_df.toArrow(), _duckdb(base_dir, sql).fetch_arrow_table()
+    assert got.column_names == expected.column_names
+    a, b = _rows(got), _rows(expected)
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"{x} != {y}"

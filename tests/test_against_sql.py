@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.jobs import analysis, marts, pipeline, quality, reports, streams, warehouse
-from tests.conftest import assert_same_bag, duckdb_frame
+from tests.conftest import assert_same_bag
 
 CASES = {
     "clean_campaigns": (warehouse.clean_campaigns_job, warehouse.CLEAN_CAMPAIGNS_SQL),
@@ -61,13 +61,37 @@ CASES = {
     "deposit_feature_lift": (analysis.deposit_feature_lift_job, analysis.DEPOSIT_FEATURE_LIFT_SQL),
     "deposit_rate_by_month": (analysis.deposit_rate_by_month_job, analysis.DEPOSIT_RATE_BY_MONTH_SQL),
     "bank_contacts_profile": (analysis.bank_contacts_profile_job, analysis.BANK_CONTACTS_PROFILE_SQL),
+    "audience_channel_performance": (marts.audience_channel_performance_job, marts.AUDIENCE_CHANNEL_PERFORMANCE_SQL),
+    "monthly_by_target_audience": (marts.monthly_by_target_audience_job, marts.MONTHLY_BY_TARGET_AUDIENCE_SQL),
+    "campaign_kpis": (reports.campaign_kpis_job, reports.CAMPAIGN_KPIS_SQL),
+    "running_clicks_by_company": (reports.running_clicks_by_company_job, reports.RUNNING_CLICKS_BY_COMPANY_SQL),
+    "audience_gender_age_summary": (reports.audience_gender_age_summary_job, reports.AUDIENCE_GENDER_AGE_SUMMARY_SQL),
+    "check_not_null": (quality.check_not_null_job, quality.CHECK_NOT_NULL_SQL),
+    "check_unique": (quality.check_unique_job, quality.CHECK_UNIQUE_SQL),
+    "check_accepted_values": (quality.check_accepted_values_job, quality.CHECK_ACCEPTED_VALUES_SQL),
+    "check_unique_combination": (quality.check_unique_combination_job, quality.CHECK_UNIQUE_COMBINATION_SQL),
+    "delivery_report": (streams.delivery_report_job, streams.DELIVERY_REPORT_SQL),
+    "stream_latest_per_campaign": (streams.stream_latest_per_campaign_job, streams.STREAM_LATEST_PER_CAMPAIGN_SQL),
+    "stream_running_channel_totals": (streams.stream_running_channel_totals_job, streams.STREAM_RUNNING_CHANNEL_TOTALS_SQL),
+    "stream_batch_reconcile": (streams.stream_batch_reconcile_job, streams.STREAM_BATCH_RECONCILE_SQL),
+    "dim_campaign": (warehouse.dim_campaign_job, warehouse.DIM_CAMPAIGN_SQL),
+    "dim_company": (warehouse.dim_company_job, warehouse.DIM_COMPANY_SQL),
+    "dim_customer_segment": (warehouse.dim_customer_segment_job, warehouse.DIM_CUSTOMER_SEGMENT_SQL),
+    "dim_language": (warehouse.dim_language_job, warehouse.DIM_LANGUAGE_SQL),
+    "time_partitioned_performance": (warehouse.time_partitioned_performance_job, warehouse.TIME_PARTITIONED_PERFORMANCE_SQL),
+    "build_star_schema": (warehouse.build_star_schema_job, warehouse.BUILD_STAR_SCHEMA_SQL),
+    "refresh_external_table": (pipeline.refresh_external_table_job, pipeline.REFRESH_EXTERNAL_TABLE_SQL),
+    "campaign_upsert_latest": (pipeline.campaign_upsert_latest_job, pipeline.CAMPAIGN_UPSERT_LATEST_SQL),
+    "campaign_history_versions": (pipeline.campaign_history_versions_job, pipeline.CAMPAIGN_HISTORY_VERSIONS_SQL),
+    "preview": (pipeline.preview_job, pipeline.PREVIEW_SQL),
+    "batch_entry_monthly_channel": (pipeline.batch_entry_monthly_channel_job, marts.MONTHLY_BY_CHANNEL_SQL),
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_small_scale_matches_sql(spark, small_dir, name):
     job, sql = CASES[name]
-    assert_same_bag(job(spark, small_dir), duckdb_frame(small_dir, sql))
+    assert_same_bag(job(spark, small_dir), small_dir, sql)
 
 
 # Queries whose answer is fully determined even when one delivery holds two
@@ -81,4 +105,4 @@ ODD_CASES = ["clean_campaigns", "fact_marketing", "monthly_by_channel", "quality
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_odd_tables_match_sql(spark, odd_dir, name):
     job, sql = CASES[name]
-    assert_same_bag(job(spark, odd_dir), duckdb_frame(odd_dir, sql))
+    assert_same_bag(job(spark, odd_dir), odd_dir, sql)

@@ -139,7 +139,8 @@ def test_publish_keeps_a_campaign_in_one_partition(spark, small_dir):
 def test_partitioned_read_prunes_other_months(spark, small_dir):
     df = warehouse.partition_pruned_month_job(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "month_date" in plan
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "month_date" in filters and "2024-03-01" in filters
 
 
 def test_star_schema_laws(spark, small_dir):
