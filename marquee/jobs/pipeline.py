@@ -15,7 +15,7 @@ from marquee.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_DATA_COLUMNS
 from marquee.session import run_dir, warehouse_dir
 from marquee.sources import tables
 from marquee.sources.csv import CSV_OPTIONS, read_csv, write_csv
-from marquee.sources.store import TableStore
+from marquee.sources.store import TableStore, write_partitioned
 
 DATA = ", ".join(RAW_DATA_COLUMNS)
 # Number of staged runs the incremental queries are split into.
@@ -40,29 +40,27 @@ LAND_CAMPAIGN_FILE_SQL = f"SELECT {DATA} FROM campaign_raw"
 
 
 def refresh_external_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land deliveries in staged groups under one catalog table, refreshing after each landing.
+    """Land every delivery under one catalog table, one after another, with a refresh after each.
 
-    Every landing adds one folder per delivery; after each, a count on the
-    table must equal the rows landed so far.
+    The deliveries are first laid out as they arrive, in a folder each.  After each landing
+    the table must show all rows of the delivery, and after the last one the rows of all.
     """
     folder = run_dir(spark, "refresh_external_table")
     raw = tables.campaign_raw(spark, base_dir)
+    write_partitioned(raw, f"{folder}/incoming", D.DELIVERY, "Campaign_ID")
+    incoming = spark.read.schema(raw.schema).parquet(f"{folder}/incoming")
     table = f"campaign_deliveries_{uuid.uuid4().hex[:8]}"
     D.create_delivery_table(spark, table, f"{folder}/table")
-    file_landed = raw.groupBy("source_file").agg(F.min("landed_at").alias("file_landed"))
-    with_landing = raw.join(F.broadcast(file_landed), "source_file")
-    previous = None
-    for cutoff in D.landing_cutoffs(file_landed.withColumnRenamed("file_landed", "landed_at"),
-                                    STAGED_RUNS * 2):
-        batch = with_landing.filter(F.col("file_landed") <= F.lit(cutoff))
-        if previous is not None:
-            batch = batch.filter(F.col("file_landed") > F.lit(previous))
-        D.land_into_table(spark, batch, table, f"{folder}/table")
-        landed = with_landing.filter(F.col("file_landed") <= F.lit(cutoff)).count()
-        visible = spark.table(table).count()
-        if visible != landed:
-            raise RuntimeError(f"table shows {visible} rows after landing {landed}")
-        previous = cutoff
+    arrivals = (raw.groupBy(D.DELIVERY).agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n"))
+                .orderBy("landed_at", D.DELIVERY).collect())
+    for arrival in arrivals:
+        name = arrival[D.DELIVERY]
+        visible = D.land_delivery(spark, incoming.filter(F.col(D.DELIVERY) == name), name, table, f"{folder}/table")
+        if visible != arrival["n"]:
+            raise RuntimeError(f"table shows {visible} of {arrival['n']} rows of {name}")
+    landed, shown = sum(a["n"] for a in arrivals), spark.table(table).count()
+    if shown != landed:
+        raise RuntimeError(f"table shows {shown} rows after landing {landed}")
     return (spark.table(table).groupBy("source_file")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 

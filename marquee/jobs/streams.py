@@ -93,8 +93,7 @@ FROM campaign_messages GROUP BY ALL"""
 def stream_late_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages over an hour behind the newest earlier message of their partition."""
     folder = run_dir(spark, "stream_late_records")
-    Q.late_records(_stream(spark, base_dir), f"{folder}/result", f"{folder}/checkpoint")
-    return spark.read.schema(Q.LATE_SCHEMA).parquet(f"{folder}/result")
+    return Q.late_records(_stream(spark, base_dir), f"{folder}/result", f"{folder}/checkpoint", spark)
 
 
 STREAM_LATE_RECORDS_SQL = """

@@ -57,18 +57,18 @@ def create_delivery_table(spark: SparkSession, table: str, location: str) -> Non
               f"PARTITIONED BY ({DELIVERY}) LOCATION '{location}'")
 
 
-def land_into_table(spark: SparkSession, deliveries: DataFrame, table: str, location: str) -> None:
-    """Add deliveries as new ``source_file=<name>`` folders and make them visible.
+def land_delivery(spark: SparkSession, rows: DataFrame, name: str, table: str, location: str) -> int:
+    """Add one delivery as the folder ``source_file=<name>``, make it visible and return its rows in the table.
 
-    Appending never touches existing folders; recovering partitions registers
-    the new folders and the refresh drops cached file listings.  The table is
-    not re-created.
+    Existing folders are not touched and the table is not re-created.  Only the new partition is
+    registered and counted, so a landing costs the same however many came before it.
     """
-    (deliveries.select(*RAW_DATA_COLUMNS, DELIVERY)
-     .repartition(DELIVERY)
+    (rows.select(*RAW_DATA_COLUMNS, F.lit(name).alias(DELIVERY))
      .write.mode("append").partitionBy(DELIVERY).parquet(location))
-    spark.catalog.recoverPartitions(table)
+    quoted = name.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({DELIVERY} = '{quoted}')")
     spark.catalog.refreshTable(table)
+    return spark.table(table).filter(F.col(DELIVERY) == name).count()
 
 
 # --- logs of applied deliveries ----------------------------------------------------------

@@ -10,18 +10,15 @@ older than the watermark is dropped.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.functions.parsing import normalize_label
 from marquee.operators.cleaning import quarantine_reason
 from marquee.schema import RAW_DATA_COLUMNS, WIRE_VALUE_SCHEMA
 from marquee.sources.csv import stream_csv_writer
-from marquee.streaming.sinks import SnapshotSink, UpsertSink, run_available
+from marquee.streaming.sinks import BatchTable, SnapshotSink, UpsertSink, run_available
 from marquee.streaming.topic import widened_value
 
 # Allowed event-time lateness: late messages trail their neighbours by up to a few days.
@@ -111,43 +108,51 @@ def session_activity(stream: DataFrame, sink_path: str, checkpoint: str, spark:
 
 
 LATE_SCHEMA = "partition int, offset bigint, Campaign_ID bigint, timestamp timestamp, lag_seconds bigint"
-LATE_STATE = "newest timestamp"
-
-
-def _flag_late(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per topic partition: carry the newest timestamp seen and flag messages over an hour behind it."""
-    newest = state.get[0] if state.exists else None
-    frames = list(batches)
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values("offset", kind="stable")
-    ts = rows["timestamp"]
-    before = ts.cummax().shift(1)
+BLOCK = 100_000  # offsets that one task compares in order
+
+
+def flag_late(messages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    """Messages over an hour behind the newest earlier message of their topic partition.
+
+    ``newest`` holds each partition's newest timestamp before these messages.  Each partition is cut into
+    blocks of offsets: the newest timestamp before a block comes from the few rows that
+    summarise the blocks, and only the messages inside a block are compared in order.
+    """
+    rows = messages.select("partition", "offset", F.col("key.Campaign_ID").alias("Campaign_ID"), "timestamp",
+                           F.expr(f"offset div {BLOCK}").alias("block"))
+    tops = rows.groupBy("partition", "block").agg(F.max("timestamp").alias("top"))
     if newest is not None:
-        newest = pd.Timestamp(newest)
-        if newest.tzinfo is None and ts.dt.tz is not None:
-            newest = newest.tz_localize(ts.dt.tz)
-        before = before.fillna(newest).where(before.isna() | (before > newest), newest)
-    lag = (before - ts).dt.total_seconds()
-    late = rows[lag > 3600].assign(lag_seconds=lag[lag > 3600].floordiv(1).astype("int64"))
-    state.update((ts.max() if newest is None else max(newest, ts.max()),))
-    yield late[["partition", "offset", "Campaign_ID", "timestamp", "lag_seconds"]]
-
-
-def late_records(stream: DataFrame, sink_path: str, checkpoint: str) -> None:
-    """Messages over an hour behind the newest earlier message of their partition.
-
-    Stateful per topic partition (``applyInPandasWithState``): the state is
-    one timestamp per partition, and each micro-batch is processed in offset
-    order, so arrival order decides lateness, not producer time.
+        tops = tops.unionByName(newest.select("partition", F.lit(-1).cast("bigint").alias("block"), F.col("newest").alias("top")))
+    blocks = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    before = tops.select("partition", "block", F.max("top").over(blocks).alias("before"))
+    lag = F.unix_micros(F.greatest("before", F.max("timestamp").over(inside))) - F.unix_micros("timestamp")
+    return (rows.join(before, ["partition", "block"]).withColumn("lag", lag).filter(F.col("lag") > 3_600_000_000)
+            .select("partition", "offset", "Campaign_ID", "timestamp", F.expr("lag div 1000000").alias("lag_seconds")))
+
+
+def late_records(stream: DataFrame, sink_path: str, checkpoint: str, spark: SparkSession) -> DataFrame:
+    """Flag late messages batch by batch (``flag_late``), carrying each partition's newest timestamp.
+
+    Offsets decide what came earlier, not producer time.  A batch stores its late messages and
+    then the newest timestamps; one that is replayed does only what it has not stored yet.
     """
-    flagged = (stream.select("partition", "offset", F.col("key.Campaign_ID").alias("Campaign_ID"),
-                             "timestamp")
-               .groupBy("partition")
-               .applyInPandasWithState(_flag_late, LATE_SCHEMA, LATE_STATE, "append",
-                                       GroupStateTimeout.NoTimeout))
-    run_available(flagged.writeStream.format("parquet").outputMode("append").option("path", sink_path),
-                  checkpoint)
+    late, newest = BatchTable(spark, sink_path, "late"), BatchTable(spark, sink_path, "newest")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if newest.last_batch() >= batch_id:
+            return
+        batch = batch.persist()
+        known = newest.read() if newest.last_batch() >= 0 else None
+        if late.last_batch() < batch_id:
+            late.commit(batch_id, flag_late(batch, known))
+        tops = batch.select("partition", F.col("timestamp").alias("newest"))
+        newest.commit(batch_id, (tops if known is None else tops.unionByName(known))
+                      .groupBy("partition").agg(F.max("newest").alias("newest")))
+        batch.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(store), checkpoint)
+    return late.read_all(LATE_SCHEMA)
 
 
 def quarantine_stream(stream: DataFrame, bad_path: str, landing: str, checkpoints: str) -> None:

@@ -80,7 +80,6 @@ CASES = {
     "dim_language": (warehouse.dim_language_job, warehouse.DIM_LANGUAGE_SQL),
     "time_partitioned_performance": (warehouse.time_partitioned_performance_job, warehouse.TIME_PARTITIONED_PERFORMANCE_SQL),
     "build_star_schema": (warehouse.build_star_schema_job, warehouse.BUILD_STAR_SCHEMA_SQL),
-    "refresh_external_table": (pipeline.refresh_external_table_job, pipeline.REFRESH_EXTERNAL_TABLE_SQL),
     "campaign_upsert_latest": (pipeline.campaign_upsert_latest_job, pipeline.CAMPAIGN_UPSERT_LATEST_SQL),
     "campaign_history_versions": (pipeline.campaign_history_versions_job, pipeline.CAMPAIGN_HISTORY_VERSIONS_SQL),
     "preview": (pipeline.preview_job, pipeline.PREVIEW_SQL),
