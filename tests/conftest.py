@@ -81,7 +81,7 @@ def _rows(table):
 
 def assert_same_bag(spark_df, base_dir: str, sql: str):
     """The Spark result and that of DuckDB SQL over the same tables hold the same rows (floats to ten digits)."""
-    got, expected = spark_df.toArrow(), _duckdb(base_dir, sql).fetch_arrow_table()
+    got, expected = spark_df.toArrow(), _duckdb(base_dir, sql).to_arrow_table()
     assert got.column_names == expected.column_names
     a, b = _rows(got), _rows(expected)
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
