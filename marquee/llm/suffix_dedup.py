@@ -29,6 +29,11 @@ def _left(chunk: repeats.Chunk) -> np.ndarray:
     return np.repeat(chunk.offsets[1:], np.diff(chunk.offsets)) - np.arange(len(chunk.raw))
 
 
+def _ranks(chunk: repeats.Chunk) -> np.ndarray:
+    """The place of each document in the order of ids; equal ids have equal ranks."""
+    return np.searchsorted(chunk.ids, chunk.ids)
+
+
 def _anchors(chunk: repeats.Chunk, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sampled positions, the hashes of the ``ANCHOR`` bytes from every position on, and the smallest one in each window."""
     grams = texts.window_hashes(chunk.raw.astype(np.uint64), ANCHOR)
@@ -40,16 +45,17 @@ def _anchors(chunk: repeats.Chunk, left: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _windows(chunk: repeats.Chunk, answer: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows that hold a repeated anchor, and which texts an earlier chunk has.
+    """Positions and hashes of the windows that hold a repeated anchor, and which texts a smaller id has as well.
 
-    Of equal texts only the first one has windows; the others would only repeat them.
+    Those texts have no windows: they would only repeat the ones of the smallest id.
     """
     left = _left(chunk)
     at, grams, smallest = _anchors(chunk, left)
     hashes = grams[at]
     own, n = chunk.text_hashes(), len(hashes)
     found, earlier = repeats.lookup(np.concatenate([hashes, own]), answer)
-    _, older = repeats.copies(own, found[n:], earlier[n:])
+    rank = _ranks(chunk)
+    older = earlier[n:] | (repeats.local_repeats(own, rank)[1] < rank)  # rows of one id share a chunk
     again = found[:n] | repeats.local_repeats(hashes, at)[0]
     marked = np.zeros(len(chunk.raw), bool)
     marked[at[again]] = True
@@ -58,7 +64,7 @@ def _windows(chunk: repeats.Chunk, answer: tuple) -> tuple[np.ndarray, np.ndarra
     start = start[np.isin(smallest[start], np.unique(hashes[again]))]
     # Three anchors side by side, the last two overlapping, hold all bytes of a window.
     whole = grams[start] * texts.MIX + grams[start + ANCHOR]
-    return start, texts.mix64(texts.mix64(whole) * texts.MIX + grams[start + WINDOW - ANCHOR]), earlier[n:]
+    return start, texts.mix64(texts.mix64(whole) * texts.MIX + grams[start + WINDOW - ANCHOR]), older
 
 
 def _anchor_hashes(chunk: repeats.Chunk, _: list) -> np.ndarray:
@@ -81,10 +87,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk, (anchors, windows) in repeats.unpacked(batches):
             n, owner = np.diff(chunk.offsets), chunk.owner()
-            rank = np.searchsorted(chunk.ids, chunk.ids)  # equal ids have equal ranks
-            start, hashes, earlier = _windows(chunk, anchors)
-            whole = (earlier | (repeats.local_repeats(chunk.text_hashes(), rank)[1] < rank)) & (n >= WINDOW)
-            by = rank[owner[start]]
+            start, hashes, older = _windows(chunk, anchors)
+            whole = older & (n >= WINDOW)
+            by = _ranks(chunk)[owner[start]]
             again = repeats.lookup(hashes, windows)[1] | (repeats.local_repeats(hashes, by)[1] < by)
             gone = repeats.covered(start[again], WINDOW, len(chunk.raw)) | whole[owner]
             first = gone.copy()

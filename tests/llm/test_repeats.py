@@ -56,6 +56,7 @@ def corpus(seed: int) -> list[tuple[int, str | None]]:
                                                      rng.choice(shared)])) for i in range(60)]
     rows += [(1000, rows[4][1]), (1, rows[4][1]), (1001, None), (1002, ""), (1003, "   \n"), (1004, "z" * 300),
              (1005, "z" * 300), (1006, "one"), (1007, words(4000)), (1008, " ".join(["so"] * 80))]
+    rows += [(1009, f"{words(30)} {shared[-1]} {words(30)}")] * 2  # a repeated row with a passage of earlier documents
     return rows
 
 
