@@ -162,19 +162,18 @@ FROM s GROUP BY Campaign_ID, sid"""
 
 
 def stream_watermark_drops_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages a one-hour watermark drops in a live hourly count, per micro-batch.
+    """Messages a one-hour watermark drops in a live hourly count, per window."""
+    return Q.watermark_drops(tables.campaign_messages(spark, base_dir))
 
-    The topic table is replayed in arrival (offset) order as several segments,
-    so the watermark advances between micro-batches as it would live.
-    """
-    folder = run_dir(spark, "stream_watermark_drops")
-    files = TP.replay_in_segments(spark, tables.campaign_messages(spark, base_dir), f"{folder}/topic")
-    stream = TP.stream_topic(spark, f"{folder}/topic", max_files_per_trigger=files)
-    progress = Q.watermark_drops(stream, f"{folder}/result", f"{folder}/checkpoint")
-    rows = [(int(p["batch_id"]), int(p["input_rows"]), int(p["dropped_rows"]), p["watermark"])
-            for p in progress]
-    return spark.createDataFrame(
-        rows, "batch_id bigint, input_rows bigint, dropped_rows bigint, watermark string")
+
+STREAM_WATERMARK_DROPS_SQL = """
+SELECT hour AS window_start, hour + INTERVAL 1 HOUR AS window_end, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (hour + INTERVAL 2 HOUR <= newest_before) AS BIGINT) AS dropped
+FROM (SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS hour,
+             timezone('UTC', max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS newest_before
+      FROM campaign_messages) AS t
+GROUP BY hour"""
 
 
 def stream_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:

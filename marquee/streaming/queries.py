@@ -9,8 +9,6 @@ older than the watermark is dropped.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,8 +109,8 @@ LATE_SCHEMA = "partition int, offset bigint, Campaign_ID bigint, timestamp times
 BLOCK = 100_000  # offsets that one task compares in order
 
 
-def flag_late(messages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
-    """Messages over an hour behind the newest earlier message of their topic partition.
+def with_newest_before(messages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    """Each message's place, key and time, and ``newest_before``: the newest timestamp before it in its topic partition.
 
     ``newest`` holds each partition's newest timestamp before these messages.  Each partition is cut into
     blocks of offsets: the newest timestamp before a block comes from the few rows that
@@ -126,8 +124,14 @@ def flag_late(messages: DataFrame, newest: DataFrame | None = None) -> DataFrame
     blocks = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     before = tops.select("partition", "block", F.max("top").over(blocks).alias("before"))
-    lag = F.unix_micros(F.greatest("before", F.max("timestamp").over(inside))) - F.unix_micros("timestamp")
-    return (rows.join(before, ["partition", "block"]).withColumn("lag", lag).filter(F.col("lag") > 3_600_000_000)
+    return (rows.join(before, ["partition", "block"])
+            .withColumn("newest_before", F.greatest("before", F.max("timestamp").over(inside))).drop("block", "before"))
+
+
+def flag_late(messages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    """Messages over an hour behind the newest earlier message of their topic partition (``with_newest_before``)."""
+    lag = F.unix_micros("newest_before") - F.unix_micros("timestamp")
+    return (with_newest_before(messages, newest).withColumn("lag", lag).filter(F.col("lag") > 3_600_000_000)
             .select("partition", "offset", "Campaign_ID", "timestamp", F.expr("lag div 1000000").alias("lag_seconds")))
 
 
@@ -173,24 +177,15 @@ def quarantine_stream(stream: DataFrame, bad_path: str, landing: str, checkpoint
                   f"{checkpoints}/good")
 
 
-def watermark_drops(stream: DataFrame, sink_path: str, checkpoint: str,
-                    delay: str = "1 hour") -> list[dict]:
-    """Run an hourly windowed count with a ``delay`` watermark; report rows dropped as too late.
+def watermark_drops(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Per hourly window, its messages and how many of them a live count with a ``delay`` watermark drops.
 
-    Returns one record per micro-batch with its input rows, the rows the
-    watermark dropped and the watermark in force, read from query progress.
+    The watermark trails the newest earlier message of the topic partition by ``delay``; a message is
+    dropped if its window had ended by then.  It moves with every message, as in a
+    count that keeps up with the topic; larger batches can only drop fewer.
     """
-    counts = (stream.withWatermark("timestamp", delay)
-              .groupBy(F.window("timestamp", "1 hour").alias("w"),
-                       normalize_label(F.col("value.Channel_Used")).alias("channel"))
-              .agg(F.count(F.lit(1)).alias("messages"))
-              .select(F.col("w.start").alias("window_start"), "channel", "messages"))
-    query = run_available(counts.writeStream.format("parquet").outputMode("append")
-                          .option("path", sink_path), checkpoint)
-    out = []
-    for progress in query.recentProgress:
-        p = json.loads(progress.json) if hasattr(progress, "json") else progress
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        out.append({"batch_id": p["batchId"], "input_rows": p.get("numInputRows", 0),
-                    "dropped_rows": dropped, "watermark": p.get("eventTime", {}).get("watermark")})
-    return out
+    hour = F.window("timestamp", "1 hour")
+    closed = F.col("w.end") <= F.col("newest_before") - F.expr(f"INTERVAL {delay}")
+    return (with_newest_before(messages).withColumn("w", hour)
+            .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(closed).alias("dropped")))

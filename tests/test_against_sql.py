@@ -49,6 +49,7 @@ CASES = {
     "stream_ingest_to_raw": (streams.stream_ingest_to_raw_job, streams.STREAM_INGEST_TO_RAW_SQL),
     "stream_windowed_counts": (streams.stream_windowed_counts_job, streams.STREAM_WINDOWED_COUNTS_SQL),
     "stream_late_records": (streams.stream_late_records_job, streams.STREAM_LATE_RECORDS_SQL),
+    "stream_watermark_drops": (streams.stream_watermark_drops_job, streams.STREAM_WATERMARK_DROPS_SQL),
     "stream_dedup_retries": (streams.stream_dedup_retries_job, streams.STREAM_DEDUP_RETRIES_SQL),
     "stream_session_activity": (streams.stream_session_activity_job, streams.STREAM_SESSION_ACTIVITY_SQL),
     "stream_quarantine": (streams.stream_quarantine_job, streams.STREAM_QUARANTINE_SQL),
@@ -97,7 +98,7 @@ def test_small_scale_matches_sql(spark, small_dir, name):
 # different rows for a campaign, as the odd tables do.
 ODD_CASES = ["clean_campaigns", "fact_marketing", "monthly_by_channel", "quality_report",
              "duplicate_report", "id_conflicts", "label_variants", "stream_dedup_retries",
-             "stream_late_records", "lambda_campaign_view", "bank_contacts_profile",
+             "stream_late_records", "stream_watermark_drops", "lambda_campaign_view", "bank_contacts_profile",
              "deposit_feature_lift", "incremental_clean_by_delivery", "csv_sink"]
 
 

@@ -65,3 +65,12 @@ def test_late_messages_are_the_same_over_blocks_and_batches(spark, small_dir, mo
         messages.filter(part).write.mode("append").parquet(f"{folder}/topic")
         got = queries.late_records(topic.stream_topic(spark, f"{folder}/topic"), f"{folder}/out", f"{folder}/state", spark)
     assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_every_message_of_a_closed_window_counts_as_dropped(spark):
+    rows = [(0, 0, "10:10"), (0, 1, "12:00"), (0, 2, "10:50"), (0, 3, "10:55"), (0, 4, "11:05"),  # 10:00 to 11:00 is closed
+            (1, 70, "10:20"), (1, 71, "11:59"), (1, 72, "10:30")]  # still open
+    messages = spark.createDataFrame(rows, "partition int, offset long, t string").selectExpr(
+        "partition", "offset", "struct(1L AS Campaign_ID) AS key", "timestamp('2024-01-01 ' || t) AS timestamp")
+    got = queries.watermark_drops(messages).orderBy("window_start").collect()
+    assert [(r["window_start"].hour, r["messages"], r["dropped"]) for r in got] == [(10, 5, 2), (11, 2, 0), (12, 1, 0)]
