@@ -1,11 +1,11 @@
 """Document fingerprints by winnowing.
 
-A text is cut into units: words, or single characters in short texts.  Every run of
-``GRAM`` units is hashed, and from each window of ``WINDOW`` neighbouring hashes the smallest
-is kept, the rightmost one on ties, together with its position.  Two texts
-that share a run of ``WINDOW + GRAM - 1`` units therefore share a kept hash.  Everything is
-built from Spark's own array functions; hashes of longer runs and minima of
-longer windows come from shifting an array against itself and doubling.
+Every run of ``GRAM`` characters of a text is hashed, blanks left out, and from each window of
+``WINDOW`` neighbouring hashes the smallest is kept, the rightmost one on ties, together
+with its position.  Two texts of any lengths that share a run of ``WINDOW + GRAM - 1``
+characters therefore share a kept hash, and an edit changes only the hashes around it.  Everything is
+built from Spark's own array functions; minima of longer windows come from shifting an
+array against itself and doubling.
 """
 
 from __future__ import annotations
@@ -16,19 +16,12 @@ from pyspark.sql import functions as F
 from marquee.llm import texts
 from marquee.llm.ordering import with_neighbours
 
-GRAM_DOUBLINGS = 2     # runs of 4 units
+GRAM = 5               # characters in a run
 WINDOW_DOUBLINGS = 3   # windows of 8 hashes
-GRAM, WINDOW = 1 << GRAM_DOUBLINGS, 1 << WINDOW_DOUBLINGS
-SHORT = 400            # characters up to which the units are single characters
+WINDOW = 1 << WINDOW_DOUBLINGS
 POSITION_BITS = 23     # a kept value holds 40 bits of hash above 23 bits of position
 
 
-def units(text: Column) -> Column:
-    """Characters of a short text; else words, long ones in pieces of 16 letters, so no text is a single unit."""
-    return F.when(F.char_length(text) <= SHORT, F.split(text, "")).otherwise(
-        F.regexp_extract_all(text, F.lit(r"\S{1,16}"), F.lit(0)))
-
-
 def _pairwise(name: str, shift: int, combine) -> Column:
     """``combine`` of each value of array column ``name`` and the one ``shift`` further; shorter by ``shift``."""
     a = F.col(name)
@@ -39,19 +32,15 @@ def _pairwise(name: str, shift: int, combine) -> Column:
 def fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add array column ``out``: the kept values of text column ``text``, in order of position.
 
-    Texts of fewer units than a run get the hash of all their units, an empty
-    or blank text that of nothing.  Texts with fewer runs than a window keep the
-    smallest hash of all.  Positions count up to 2^23 units and stay there.
+    Texts of fewer characters than a run get the hash of all they have.  Texts with fewer runs than a
+    window keep the smallest hash of all.  Positions count characters other than blanks, up to 2^23, and stay there.
     """
-    df = df.withColumn(out, F.transform(units(F.col(text)), lambda u: F.xxhash64(u)))
-    whole = F.array(F.xxhash64(F.col(out)))
-    df = df.withColumn(out, F.when(F.size(out) < GRAM, whole).otherwise(F.col(out)))
-    for i in range(GRAM_DOUBLINGS):
-        longer = _pairwise(out, 1 << i, lambda a, b: F.xxhash64(a, b))
-        df = df.withColumn(out, F.when(F.size(out) > 1 << i, longer).otherwise(F.col(out)))
+    letters = F.regexp_replace(text, r"\s+", "")
+    runs = F.regexp_extract_all(letters, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+    df = df.withColumn(out, runs).withColumn(out, F.when(F.size(out) > 0, F.col(out)).otherwise(F.array(letters)))
     last = (1 << POSITION_BITS) - 1
-    df = df.withColumn(out, F.transform(out, lambda h, i: F.shiftleft(
-        F.shiftrightunsigned(h, 24), POSITION_BITS).bitwiseOR(F.greatest(F.lit(last) - i, F.lit(0)).cast("bigint"))))
+    df = df.withColumn(out, F.transform(out, lambda run, i: F.shiftrightunsigned(F.xxhash64(run), 1).bitwiseOR(
+        F.lit(last).cast("bigint")) - F.least(i, F.lit(last))))
     for i in range(WINDOW_DOUBLINGS):
         wider = _pairwise(out, 1 << i, lambda a, b: F.least(a, b))
         df = df.withColumn(out, F.when(F.size(out) > 1 << i, wider).otherwise(F.array(F.array_min(out))))

@@ -55,10 +55,9 @@ def test_token_counts_equal_the_library(spark, vocabulary):
 
 
 def brute_winnow(text):
-    """The same choice of hashes, by looking at every window of words."""
-    words = text.split()
-    grams = [tuple(words[i:i + winnowing.GRAM]) for i in range(len(words) - winnowing.GRAM + 1)]
-    return grams
+    """The runs of characters that are hashed, by looking at every position."""
+    letters = "".join(text.split())
+    return [letters[i:i + winnowing.GRAM] for i in range(len(letters) - winnowing.GRAM + 1)]
 
 
 def test_fingerprints_keep_a_hash_of_every_window(spark):
@@ -76,6 +75,21 @@ def test_fingerprints_keep_a_hash_of_every_window(spark):
             assert by_gram.setdefault(grams[last - (v & last)], v >> winnowing.POSITION_BITS) == v >> winnowing.POSITION_BITS
 
 
+def test_near_copies_of_any_length_are_alike(spark):
+    rng = random.Random(5)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnop", k=n))
+
+    sentence = " ".join(letters(6) for _ in range(60))[:405]
+    solid = letters(3000)
+    texts = [sentence[:395], sentence, solid, "q" + solid, letters(419 - 6) + " ab cd", "a short next text"]
+    rows = winnowing.compare_with_edits(frame(spark, texts)).orderBy("doc_id").collect()
+    assert len(texts[0]) == 395 and len(texts[1]) == 405
+    assert rows[0]["near_next"] > 0.9 and rows[2]["near_next"] > 0.9
+    assert min(r["near_edited"] for r in rows[:5]) > 0.4  # the fifth one falls below 400 characters when edited
+
+
 def test_edited_texts_and_neighbours(spark):
     import hashlib
 
