@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from functools import lru_cache
 
 # The split of byte-level BPE files of this kind: contractions, letters, digits,
@@ -86,3 +88,65 @@ class Encoder:
 def encoder(content: str) -> Encoder:
     """The encoder of a file's content, built once per Python worker."""
     return Encoder(content)
+
+
+# How lower-casing word files split a text, and the same for texts of Latin-1 signs without special tokens.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+BEYOND_LATIN = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]|<\|")
+REMEMBERED = 500_000  # words whose ids a worker keeps at once; forgetting them costs time only
+
+
+class WordEncoder:
+    """Encodes texts to bytes of little-endian unsigned 32-bit ids, remembering the ids of each word.
+
+    The ids are those of the ``tokenizers`` library without begin, end or padding tokens.  Files that
+    lower-case, drop white space and split as ``WORDS`` does take the remembered words; texts with signs
+    beyond Latin-1 are then encoded by the library between blanks.  All other files take the library for whole texts.
+    """
+
+    def __init__(self, content: str):
+        from tokenizers import Tokenizer
+
+        spec = json.loads(content)
+        self.library = Tokenizer.from_str(content)
+        self.library.no_truncation()
+        self.library.no_padding()
+        steps = [s["type"] for s in (spec.get("normalizer") or {}).get("normalizers", [])]
+        cut = [s.get("pattern", {}).get("Regex") for s in (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])]
+        specials = [t["content"] for t in spec.get("added_tokens", [])]
+        self.by_word = (steps == ["NFC", "Replace", "Lowercase"] and cut == [WORDS, None] and spec["model"]["type"] == "BPE"
+                        and all(s.startswith("<|") and not re.search(r"\s", s) for s in specials))
+        self.letters = {b: c for c, b in _byte_letters().items()}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        return self._packed(self.library.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: str) -> bytes:
+        return self._packed([t.id for t in self.library.model.tokenize("".join([self.letters[b] for b in word.encode()]))])
+
+    def _joined(self, known: dict[str, bytes], pieces: list[str], encode) -> bytes:
+        if len(known) > REMEMBERED:
+            known.clear()
+        for new in set(pieces).difference(known):
+            known[new] = encode(new)
+        return b"".join(map(known.__getitem__, pieces))
+
+    def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self._whole(text)
+        if BEYOND_LATIN.search(text):
+            return self._joined(self.parts, text.replace("\n", " ").split(" "), self._whole)
+        return self._joined(self.words, LATIN_WORDS.findall(text.lower()), self._word)
+
+
+@lru_cache(maxsize=2)
+def word_encoder(content: str) -> WordEncoder:
+    """The word encoder of a file's content, built once per Python worker."""
+    return WordEncoder(content)
