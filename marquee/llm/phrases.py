@@ -4,8 +4,8 @@ The texts of each language are cut into shards, and each shard is stored once as
 Burrows-Wheeler transform and its vocabulary.  As phrases have a few words only, suffixes are sorted no further than
 that.  All phrases of a shard are found by extending intervals of the index, first those of single words, then those
 with one more word to the left; the interval that a longer phrase lies in belongs to its first words, so
-both extensions are known.  Counts are summed over the shards.  To sum only what can matter,
-shards first exchange a hash of every phrase with its count, and learn which reach the minimum.
+both extensions are known.  Counts are summed over the shards by a hash of each phrase, and only
+phrases that reach the minimum are spelled out.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ SHARD_BYTES = 8 << 20      # text in a shard; a longer text makes a shard of its
 HELD_BYTES = 64 << 20      # text of unfinished shards that a task holds at once
 BUCKET_WORDS = 1 << 20     # words of the corpus for which there is one bucket of hashes
 SHARD = "shard bigint, lang string, words bigint, vocabulary binary, n bigint, transform binary"
-HASH_BYTES = 6             # a shared hash can only keep a rare phrase in the race, so this need not be exact
 # What ends a piece becomes a line feed, a tab becomes a space, A to Z lower case.
 FOLDED = bytes(10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -150,72 +149,82 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[byte
             yield row, words, list(extend(transform, np.frombuffer(digests, np.uint64)))
 
 
+def _by_byte(values: np.ndarray, a: int, b: int) -> bytes:
+    """Values a to b byte by byte from the highest: sorted hashes and small counts leave long runs, which the shuffle compresses."""
+    return values[a:b].byteswap().view(np.uint8).reshape(b - a, values.itemsize).T.tobytes()
+
+
+def _from_bytes(parts: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    width = np.dtype(kind).itemsize
+    return [np.frombuffer(p.as_buffer(), np.uint8).reshape(width, -1).T.copy().view(kind)[:, 0].byteswap() for p in parts]
+
+
 def frequent_phrases(shards: DataFrame, minimum: int) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` (words) and ``f`` of every phrase that occurs at least ``minimum`` times."""
+    """``lang``, ``phrase``, ``size`` (words) and ``f`` of every phrase that occurs at least ``minimum`` times.
+
+    Buckets sum the counts of all shards by 64-bit hashes.  Of the shards that hold a frequent phrase one is told its
+    total and spells it out, a different one in every bucket, so each phrase is written once.
+    """
     spark = shards.sparkSession
     buckets = 1 + (shards.agg(F.sum("words")).first()[0] or 0) // BUCKET_WORDS
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, phrases in _opened(batches):
             hashes = np.concatenate([p.hashes for p in phrases])
-            counts = np.concatenate([p.count for p in phrases])
             order = np.argsort(hashes, kind="stable")
-            hashes, counts = hashes[order], np.minimum(counts[order], min(minimum, 255)).astype(np.uint8)
+            hashes, counts = hashes[order], np.concatenate([p.count for p in phrases])[order].astype(np.uint32)
             # Buckets are ranges of the hash, so the sorted hashes of one lie side by side.
             bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            # Byte by byte from the highest, sorted values leave long runs, which the shuffle compresses.
-            raw = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-            ends = [*cuts[1:], len(hashes)]
+            spans = list(zip(cuts, [*cuts[1:], len(hashes)]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[cuts]), pa.array([row["shard"]] * len(cuts), pa.int64()),
-                 pa.array([raw[a:b].T.tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                 pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())], ["bucket", "shard", "hashes", "counts"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        parts = []
-        for part in table.column("hashes"):
-            raw = np.frombuffer(part.as_buffer(), np.uint8).reshape(HASH_BYTES, -1)
-            wide = np.zeros((raw.shape[1], 8), np.uint8)
-            wide[:, 8 - HASH_BYTES:] = raw.T
-            parts.append(wide.view(">u8")[:, 0].astype(np.uint64))
+                 pa.array([_by_byte(hashes, a, b) for a, b in spans], pa.binary()),
+                 pa.array([_by_byte(counts, a, b) for a, b in spans], pa.binary())], ["bucket", "shard", "hashes", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        numbers = table.column("bucket").to_numpy() + table.column("shard").to_numpy() * (1 << 20)
+        table = table.take(np.argsort(texts.mix64(numbers.astype(np.uint64))))
+        parts = _from_bytes(table.column("hashes"), np.uint64)
         ends = np.cumsum([0, *map(len, parts)])
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint8) for c in table.column("counts")])
-        _, group = np.unique(np.concatenate(parts), return_inverse=True)
-        enough = (np.bincount(group, counts) >= min(minimum, 255))[group]
-        bits = [np.packbits(enough[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+        _, first, group = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+        totals = np.bincount(group, np.concatenate(_from_bytes(table.column("counts"), np.uint32))).astype(np.int64)
+        told = np.zeros(ends[-1], np.int64)
+        told[first] = np.where(totals >= minimum, totals, 0)
+        told = [told[a:b] for a, b in zip(ends[:-1], ends[1:])]
         return pa.table({"bucket": table.column("bucket"), "shard": table.column("shard"), "n": pa.array(np.diff(ends)),
-                         "enough": pa.array(bits, pa.binary())})
+                         "named": pa.array([np.packbits(t > 0).tobytes() for t in told], pa.binary()),
+                         "totals": pa.array([t[t > 0].tobytes() for t in told], pa.binary())})
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, phrases in _opened(batches):
             hashes = np.concatenate([p.hashes for p in phrases])
             answers = sorted(row["answers"] or [], key=lambda a: a["bucket"])
-            enough = np.zeros(len(hashes), bool)
-            enough[np.argsort(hashes, kind="stable")] = np.concatenate(
-                [np.unpackbits(np.frombuffer(a["enough"], np.uint8), count=a["n"]) for a in answers] or [np.zeros(0, bool)])
+            named = np.concatenate([np.unpackbits(np.frombuffer(a["named"], np.uint8), count=a["n"]) for a in answers] or [np.zeros(0, bool)])
+            told = np.zeros(len(hashes), np.int64)
+            told[np.argsort(hashes, kind="stable")[named > 0]] = np.frombuffer(b"".join([a["totals"] for a in answers]), np.int64)
             words, begin = pa.array([b"", *words], pa.binary()).cast(pa.string()), 0
             for size, found in enumerate(phrases, 1):
-                at = np.flatnonzero(enough[begin:begin + len(found.count)])
+                total = told[begin:begin + len(found.count)]
                 begin += len(found.count)
-                count, parts = found.count[at], []
+                at, parts = np.flatnonzero(total), []
+                total = total[at]
                 for shorter in reversed(phrases[:size]):
                     parts.append(words.take(pa.array(shorter.first[at])))
                     at = shorter.rest[at] if len(shorter.rest) else at
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["lang"]] * len(count), pa.string()), pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
-                     pa.array([size] * len(count), pa.int32()), pa.array(count, pa.int64())], ["lang", "phrase", "size", "f"])
+                    [pa.array([row["lang"]] * len(total), pa.string()), pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
+                     pa.array([size] * len(total), pa.int32()), pa.array(total)], ["lang", "phrase", "size", "f"])
 
-    kind = "bucket bigint, shard bigint, n bigint, enough binary"
-    path = run_dir(spark, "phrase-answers")
+    kind = "bucket bigint, shard bigint, n bigint, named binary, totals binary"
+    path = run_dir(spark, "phrase-totals")
     sent = shards.mapInArrow(send, "bucket bigint, shard bigint, hashes binary, counts binary")
-    sent.groupBy("bucket").applyInArrow(compare, kind).write.parquet(path)
+    sent.groupBy("bucket").applyInArrow(add_up, kind).write.parquet(path)
     answers = spark.read.schema(kind).parquet(path).groupBy("shard").agg(
-        F.collect_list(F.struct("bucket", "n", "enough")).alias("answers"))
-    named = shards.join(answers, "shard", "left").mapInArrow(name, "lang string, phrase string, size int, f bigint")
-    path = run_dir(spark, "phrases")
-    named.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).filter(F.col("f") >= minimum).write.parquet(path)
-    return spark.read.schema("lang string, phrase string, size int, f bigint").parquet(path)
+        F.collect_list(F.struct("bucket", "n", "named", "totals")).alias("answers"))
+    kind, path = "lang string, phrase string, size int, f bigint", run_dir(spark, "phrases")
+    shards.join(answers, "shard", "left").mapInArrow(name, kind).write.parquet(path)
+    return spark.read.schema(kind).parquet(path)
 
 
 def _part(start: Column | int, length: Column | int) -> Column:
