@@ -11,6 +11,7 @@ from marquee.jobs.sqlparts import CLEAN_CTE
 from marquee.jobs.warehouse import clean
 from marquee.plans import deliveries as D
 from marquee.plans import warehouse as plan
+from marquee.plans.withdrawal import DeliveredWarehouse
 from marquee.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_DATA_COLUMNS
 from marquee.session import run_dir, warehouse_dir
 from marquee.sources import tables
@@ -18,8 +19,9 @@ from marquee.sources.csv import CSV_OPTIONS, read_csv, write_csv
 from marquee.sources.store import TableStore, write_partitioned
 
 DATA = ", ".join(RAW_DATA_COLUMNS)
-# Number of staged runs the incremental queries are split into.
-STAGED_RUNS = 3
+# Campaign rows for which a table that grows by deliveries gets one more bucket.
+ROWS_PER_BUCKET = 1_000_000
+DELIVERIES_PER_START = 250
 
 
 def _stand_in_csv(raw: DataFrame, folder: str) -> str:
@@ -46,12 +48,10 @@ def refresh_external_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     the table must show all rows of the delivery, and after the last one the rows of all.
     """
     folder = run_dir(spark, "refresh_external_table")
-    raw = tables.campaign_raw(spark, base_dir)
-    write_partitioned(raw, f"{folder}/incoming", D.DELIVERY, "Campaign_ID")
-    incoming = spark.read.schema(raw.schema).parquet(f"{folder}/incoming")
+    incoming = by_delivery(spark, base_dir, f"{folder}/incoming")
     table = f"campaign_deliveries_{uuid.uuid4().hex[:8]}"
     D.create_delivery_table(spark, table, f"{folder}/table")
-    arrivals = (raw.groupBy(D.DELIVERY).agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n"))
+    arrivals = (incoming.groupBy(D.DELIVERY).agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n"))
                 .orderBy("landed_at", D.DELIVERY).collect())
     for arrival in arrivals:
         name = arrival[D.DELIVERY]
@@ -69,21 +69,26 @@ REFRESH_EXTERNAL_TABLE_SQL = """
 SELECT source_file, CAST(count(*) AS BIGINT) AS rows FROM campaign_raw GROUP BY source_file"""
 
 
-def _staged(raw: DataFrame):
-    """Raw rows as they stood after each staged run: deliveries landed by each cutoff."""
-    file_landed = raw.groupBy("source_file").agg(F.min("landed_at").alias("file_landed"))
-    with_landing = raw.join(F.broadcast(file_landed), "source_file")
-    for cutoff in D.landing_cutoffs(file_landed.withColumnRenamed("file_landed", "landed_at"),
-                                    STAGED_RUNS):
-        yield with_landing.filter(F.col("file_landed") <= F.lit(cutoff)).drop("file_landed")
+def by_delivery(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """The landed rows laid out as they arrive, in a folder for each delivery."""
+    raw = tables.campaign_raw(spark, base_dir)
+    write_partitioned(raw, folder, D.DELIVERY, "Campaign_ID")
+    return spark.read.schema(raw.schema).parquet(folder)
+
+
+def _taken_in(spark: SparkSession, base_dir: str, table: type[D.DeliveredTable], name: str) -> DataFrame:
+    """The stored table after all deliveries; every start takes in the next ones, each in a run of its own."""
+    folder = run_dir(spark, name)
+    raw = by_delivery(spark, base_dir, f"{folder}/incoming")
+    buckets = 1 + raw.count() // ROWS_PER_BUCKET
+    while table(spark, f"{folder}/table", buckets).run(raw, DELIVERIES_PER_START):
+        pass
+    return table(spark, f"{folder}/table", buckets).result()
 
 
 def incremental_clean_by_delivery_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean deliveries over several runs, each resuming after the last applied delivery."""
-    cleaner = D.IncrementalCleaner(spark, run_dir(spark, "incremental_clean_by_delivery"))
-    for landed_so_far in _staged(tables.campaign_raw(spark, base_dir)):
-        cleaner.run(landed_so_far)
-    return cleaner.result()
+    return _taken_in(spark, base_dir, D.IncrementalCleaner, "incremental_clean_by_delivery")
 
 
 INCREMENTAL_CLEAN_BY_DELIVERY_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean"
@@ -91,10 +96,7 @@ INCREMENTAL_CLEAN_BY_DELIVERY_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean"
 
 def campaign_upsert_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge deliveries run by run into a current table of each campaign's latest record."""
-    current = D.CurrentTable(spark, run_dir(spark, "campaign_upsert_latest"))
-    for landed_so_far in _staged(tables.campaign_raw(spark, base_dir)):
-        current.run(landed_so_far)
-    return current.result()
+    return _taken_in(spark, base_dir, D.CurrentTable, "campaign_upsert_latest")
 
 
 CAMPAIGN_UPSERT_LATEST_SQL = f"""
@@ -104,10 +106,7 @@ QUALIFY row_number() OVER (PARTITION BY Campaign_ID ORDER BY landed_at DESC) = 1
 
 def campaign_history_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each campaign with its validity span, extended run by run."""
-    history = D.History(spark, run_dir(spark, "campaign_history_versions"))
-    for landed_so_far in _staged(tables.campaign_raw(spark, base_dir)):
-        history.run(landed_so_far)
-    return history.result()
+    return _taken_in(spark, base_dir, D.History, "campaign_history_versions")
 
 
 _REST = ", ".join(RAW_DATA_COLUMNS[1:])
@@ -125,6 +124,23 @@ SELECT Campaign_ID,
 FROM k"""
 
 
+# The delivery that is taken back.
+WITHDRAWN = "campaigns_20240304.csv"
+
+
+def withdraw_delivery_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the warehouse with all deliveries, take a faulty one back out and return the clean table that is left."""
+    stored = DeliveredWarehouse(spark, run_dir(spark, "withdraw_delivery"))
+    stored.load(tables.campaign_raw(spark, base_dir))
+    stored.withdraw(WITHDRAWN)
+    return stored.clean.read()
+
+
+WITHDRAW_DELIVERY_SQL = f"""
+WITH {CLEAN_CTE.replace("FROM campaign_raw", f"FROM (SELECT * FROM campaign_raw WHERE source_file <> '{WITHDRAWN}') AS r")}
+SELECT * FROM clean"""
+
+
 def batch_entry_monthly_channel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The weekly batch run end to end; returns its stored monthly channel report."""
     tables_out = plan.run_batch(spark, tables.campaign_raw(spark, base_dir),

@@ -1,23 +1,17 @@
 """Delivery-by-delivery jobs: landing, external-table refresh, incremental cleaning,
 upserts into a current table and a versioned campaign history.
-
-Each job keeps a log of the deliveries it has applied, written after the
-data it produced has been committed.  A run applies every delivery not in
-the log; because each step is idempotent (anti joins, latest-wins merges),
-a run that stopped between writing data and writing its log entry is simply
-repeated by the next run without applying anything twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marquee.operators import cleaning, star
+from marquee.operators import cleaning
 from marquee.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_CSV_SCHEMA, RAW_DATA_COLUMNS
 from marquee.sources.csv import CSV_OPTIONS, read_csv
+from marquee.sources.parts import PartTable
 from marquee.sources.store import TableStore
 
 DELIVERY = "source_file"
@@ -71,85 +65,59 @@ def land_delivery(spark: SparkSession, rows: DataFrame, name: str, table: str, l
     return spark.table(table).filter(F.col(DELIVERY) == name).count()
 
 
-# --- logs of applied deliveries ----------------------------------------------------------
-
-def applied(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(f"{DELIVERY} string, landed_at timestamp").json(f"{log_dir}/*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def pending(raw: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Raw rows of deliveries not yet in the log.  The log has one row per
-    delivery, so it stays small next to the rows it filters."""
-    if log is None:
-        return raw
-    return raw.join(F.broadcast(log.select(DELIVERY).distinct()), DELIVERY, "left_anti")
-
-
-def record_applied(rows: DataFrame, log_dir: str) -> None:
-    (rows.groupBy(DELIVERY).agg(F.min("landed_at").alias("landed_at")).coalesce(1)
-     .write.json(f"{log_dir}/run-{uuid.uuid4().hex[:12]}"))
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    condition = None
-    for c in columns:
-        eq = left[c].eqNullSafe(right[c])
-        condition = eq if condition is None else condition & eq
-    return condition
-
-
-# --- incremental cleaning -------------------------------------------------------------------
-
-class IncrementalCleaner:
-    """Cleans new deliveries run by run into a clean table stored by month of date."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.table = f"{self.root}/clean"
-        self.log = f"{self.root}/_applied"
-
-    def clean_table(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.table)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return df.select(*[c for c in CLEAN_COLUMNS], F.col("month_date").cast("date"))
-
-    def run(self, raw: DataFrame) -> int:
-        """Apply every delivery of ``raw`` not yet applied; returns nothing-to-do as 0."""
-        todo = pending(raw, applied(self.spark, self.log))
-        if todo.isEmpty():
-            return 0
-        new = (cleaning.clean_campaigns(todo.select(*RAW_DATA_COLUMNS))
-               .withColumn("month_date", star.month_start("date")))
-        existing = self.clean_table()
-        if existing is not None:
-            months = new.select("month_date").distinct()
-            nearby = existing.join(months, existing["month_date"].eqNullSafe(months["month_date"]),
-                                   "left_semi")
-            new = new.join(nearby, null_safe_equal(new, nearby, CLEAN_COLUMNS), "left_anti")
-        new.write.mode("append").partitionBy("month_date").parquet(self.table)
-        record_applied(todo, self.log)
-        return 1
+# --- stored tables that grow by one delivery at a time ------------------------------------------
+
+RAW_COLUMNS = RAW_DATA_COLUMNS + [DELIVERY, "landed_at"]
+RAW_SCHEMA = T.StructType([*RAW_CSV_SCHEMA.fields, T.StructField(DELIVERY, T.StringType()), T.StructField("landed_at", T.TimestampType())])
+
+
+class DeliveredTable:
+    """A stored table that takes in deliveries in the order in which they landed, each in a run of its own.
+
+    Rows are stored in ``buckets`` of campaign ids, and a run rewrites only the buckets of its own
+    campaigns.  A run and its delivery's name are committed together, so a stopped one leaves
+    nothing behind, and repeating it applies nothing twice.
+    """
+
+    schema: T.StructType
+    id_column: str
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
+        self.buckets = buckets
+        self.table = PartTable(spark, root, self.schema, F.pmod(F.hash(self.id_column), F.lit(buckets)))
+
+    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The touched buckets, now ``stored``, after the delivery of ``rows``."""
+        raise NotImplementedError
+
+    def apply(self, name: str, rows: DataFrame) -> None:
+        """Take in one delivery."""
+        ids = rows.select(F.col("Campaign_ID").cast("bigint").alias(self.id_column))
+        parts = self.table.parts_of(ids) if self.buckets > 1 else ["0"]
+        self.table.replace(name, self.merged(self.table.read(parts), rows), parts)
+
+    def run(self, raw: DataFrame, most: int | None = None) -> int:
+        """Take in the deliveries of ``raw`` that are not applied yet, at ``most`` so many; returns their number.
+
+        ``raw`` is best stored by delivery, so that each run reads only its own rows.
+        """
+        landed = raw.groupBy(DELIVERY).agg(F.min("landed_at").alias("at")).orderBy("at", DELIVERY).collect()
+        todo = [r[DELIVERY] for r in landed if r[DELIVERY] not in self.table.runs][:most]
+        for name in todo:
+            self.apply(name, raw.filter(F.col(DELIVERY) == name))
+        return len(todo)
 
     def result(self) -> DataFrame:
-        table = self.clean_table()
-        if table is None:
-            return self.spark.createDataFrame([], CLEAN_SCHEMA)
-        return table.select(*CLEAN_COLUMNS)
+        return self.table.read()
 
 
-# --- latest record per campaign ---------------------------------------------------------------
+class IncrementalCleaner(DeliveredTable):
+    """The clean campaign table; a delivery adds the clean rows that are not in it yet."""
 
-RAW_COLUMNS = RAW_DATA_COLUMNS + [DELIVERY, "landed_at"]
+    schema, id_column = CLEAN_SCHEMA, "campaign_id"
+
+    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.unionByName(cleaning.clean_rows(rows)).dropDuplicates(CLEAN_COLUMNS)
 
 
 def latest_per_campaign(rows: DataFrame) -> DataFrame:
@@ -159,34 +127,22 @@ def latest_per_campaign(rows: DataFrame) -> DataFrame:
             .select("r.*"))
 
 
-class CurrentTable:
-    """A current table holding the latest delivered record of each campaign."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.log = f"{root.rstrip('/')}/_applied"
+class CurrentTable(DeliveredTable):
+    """The latest delivered record of each campaign."""
 
-    def run(self, raw: DataFrame) -> int:
-        """Merge every delivery not yet merged; latest landed_at wins per campaign."""
-        todo = pending(raw, applied(self.spark, self.log))
-        if todo.isEmpty():
-            return 0
-        incoming = latest_per_campaign(todo.select(*RAW_COLUMNS))
-        if self.store.exists("current"):
-            incoming = latest_per_campaign(self.store.read("current").unionByName(incoming))
-        self.store.write("current", incoming)
-        record_applied(todo, self.log)
-        return 1
+    schema, id_column = RAW_SCHEMA, "Campaign_ID"
 
-    def result(self) -> DataFrame:
-        return self.store.read("current").select(*RAW_COLUMNS)
+    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return latest_per_campaign(stored.unionByName(rows.select(*RAW_COLUMNS)))
 
 
 # --- versioned history -------------------------------------------------------------------------
 
 HISTORY_COLUMNS = (["Campaign_ID", "version"] + RAW_DATA_COLUMNS[1:]
                    + ["valid_from", "valid_to", "is_current"])
+HISTORY_SCHEMA = T.StructType([
+    RAW_CSV_SCHEMA["Campaign_ID"], T.StructField("version", T.IntegerType()), *RAW_CSV_SCHEMA.fields[1:],
+    T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()), T.StructField("is_current", T.BooleanType())])
 
 
 def _versions(rows: DataFrame) -> DataFrame:
@@ -221,50 +177,18 @@ def history_versions(raw: DataFrame) -> DataFrame:
 
 
 def extend_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """History after later deliveries: touched campaigns' current versions are closed or kept.
-
-    Only campaigns in the new deliveries are recomputed, seeded with their
-    current version; every other history row is carried over unchanged.
-    """
-    touched = new_rows.select("Campaign_ID").distinct()
-    current = history.filter(F.col("is_current")).join(touched, "Campaign_ID", "left_semi")
-    seed = current.select(*RAW_DATA_COLUMNS, F.col("valid_from").alias("landed_at"),
-                          F.lit(True).alias("_seed"), F.col("version").alias("base_version"))
+    """``history`` after later deliveries: current versions go on or are closed, closed ones are carried over."""
+    seed = history.filter("is_current").select(*RAW_DATA_COLUMNS, F.col("valid_from").alias("landed_at"),
+                                               F.lit(True).alias("_seed"), F.col("version").alias("base_version"))
     incoming = new_rows.select(*RAW_DATA_COLUMNS, "landed_at", F.lit(False).alias("_seed"),
                                F.lit(None).cast("int").alias("base_version"))
-    recomputed = _versions(seed.unionByName(incoming))
-    untouched = history.join(touched, "Campaign_ID", "left_anti")
-    closed = history.filter(~F.col("is_current")).join(touched, "Campaign_ID", "left_semi")
-    return untouched.unionByName(closed).unionByName(recomputed).select(*HISTORY_COLUMNS)
-
-
-class History:
-    """A stored campaign history extended run by run."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.log = f"{root.rstrip('/')}/_applied"
-
-    def run(self, raw: DataFrame) -> int:
-        todo = pending(raw, applied(self.spark, self.log))
-        if todo.isEmpty():
-            return 0
-        if self.store.exists("history"):
-            updated = extend_history(self.store.read("history"), todo)
-        else:
-            updated = history_versions(todo)
-        self.store.write("history", updated)
-        record_applied(todo, self.log)
-        return 1
+    return history.filter("NOT is_current").unionByName(_versions(seed.unionByName(incoming)))
 
-    def result(self) -> DataFrame:
-        return self.store.read("history").select(*HISTORY_COLUMNS)
 
+class History(DeliveredTable):
+    """Every version of each campaign with the span in which it was the delivered one."""
+
+    schema, id_column = HISTORY_SCHEMA, "Campaign_ID"
 
-def landing_cutoffs(raw: DataFrame, runs: int) -> list:
-    """Landing times splitting the deliveries into ``runs`` consecutive spans (for staged runs)."""
-    bounds = raw.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    step = (hi - lo) / runs
-    return [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
+    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return extend_history(stored, rows)
