@@ -90,6 +90,11 @@ class DeliveredTable:
         """The touched buckets, now ``stored``, after the delivery of ``rows``."""
         raise NotImplementedError
 
+    def together(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Both sets of rows; those of a single bucket, which one task can hold, need no shuffle."""
+        rows = stored.unionByName(rows)
+        return rows.coalesce(1) if self.buckets == 1 else rows
+
     def apply(self, name: str, rows: DataFrame) -> None:
         """Take in one delivery."""
         ids = rows.select(F.col("Campaign_ID").cast("bigint").alias(self.id_column))
@@ -117,7 +122,7 @@ class IncrementalCleaner(DeliveredTable):
     schema, id_column = CLEAN_SCHEMA, "campaign_id"
 
     def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.unionByName(cleaning.clean_rows(rows)).dropDuplicates(CLEAN_COLUMNS)
+        return self.together(stored, cleaning.clean_rows(rows)).dropDuplicates(CLEAN_COLUMNS)
 
 
 def latest_per_campaign(rows: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ class CurrentTable(DeliveredTable):
     schema, id_column = RAW_SCHEMA, "Campaign_ID"
 
     def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return latest_per_campaign(stored.unionByName(rows.select(*RAW_COLUMNS)))
+        return latest_per_campaign(self.together(stored, rows.select(*RAW_COLUMNS)))
 
 
 # --- versioned history -------------------------------------------------------------------------
@@ -176,19 +181,16 @@ def history_versions(raw: DataFrame) -> DataFrame:
     return _versions(rows)
 
 
-def extend_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """``history`` after later deliveries: current versions go on or are closed, closed ones are carried over."""
-    seed = history.filter("is_current").select(*RAW_DATA_COLUMNS, F.col("valid_from").alias("landed_at"),
-                                               F.lit(True).alias("_seed"), F.col("version").alias("base_version"))
-    incoming = new_rows.select(*RAW_DATA_COLUMNS, "landed_at", F.lit(False).alias("_seed"),
-                               F.lit(None).cast("int").alias("base_version"))
-    return history.filter("NOT is_current").unionByName(_versions(seed.unionByName(incoming)))
-
-
 class History(DeliveredTable):
-    """Every version of each campaign with the span in which it was the delivered one."""
+    """Every version of each campaign with the span in which it was the delivered one.
+
+    A delivery closes current versions or lets them go on; closed ones are carried over.
+    """
 
     schema, id_column = HISTORY_SCHEMA, "Campaign_ID"
 
     def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return extend_history(stored, rows)
+        seed = stored.filter("is_current").select(*RAW_DATA_COLUMNS, F.col("valid_from").alias("landed_at"),
+                                                  F.lit(True).alias("_seed"), F.col("version").alias("base_version"))
+        incoming = rows.select(*RAW_DATA_COLUMNS, "landed_at", F.lit(False).alias("_seed"), F.lit(None).cast("int").alias("base_version"))
+        return stored.filter("NOT is_current").unionByName(_versions(self.together(seed, incoming)))

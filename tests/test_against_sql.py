@@ -56,8 +56,7 @@ CASES = {
     "stream_monthly_channel": (streams.stream_monthly_channel_job, streams.STREAM_MONTHLY_CHANNEL_SQL),
     "lambda_campaign_view": (streams.lambda_campaign_view_job, streams.LAMBDA_CAMPAIGN_VIEW_SQL),
     "land_campaign_file": (pipeline.land_campaign_file_job, pipeline.LAND_CAMPAIGN_FILE_SQL),
-    "incremental_clean_by_delivery": (pipeline.incremental_clean_by_delivery_job,
-                                      pipeline.INCREMENTAL_CLEAN_BY_DELIVERY_SQL),
+    "withdraw_delivery": (pipeline.withdraw_delivery_job, pipeline.WITHDRAW_DELIVERY_SQL),
     "csv_sink": (pipeline.csv_sink_job, pipeline.CSV_SINK_SQL),
     "deposit_feature_lift": (analysis.deposit_feature_lift_job, analysis.DEPOSIT_FEATURE_LIFT_SQL),
     "deposit_rate_by_month": (analysis.deposit_rate_by_month_job, analysis.DEPOSIT_RATE_BY_MONTH_SQL),
@@ -81,8 +80,6 @@ CASES = {
     "dim_language": (warehouse.dim_language_job, warehouse.DIM_LANGUAGE_SQL),
     "time_partitioned_performance": (warehouse.time_partitioned_performance_job, warehouse.TIME_PARTITIONED_PERFORMANCE_SQL),
     "build_star_schema": (warehouse.build_star_schema_job, warehouse.BUILD_STAR_SCHEMA_SQL),
-    "campaign_upsert_latest": (pipeline.campaign_upsert_latest_job, pipeline.CAMPAIGN_UPSERT_LATEST_SQL),
-    "campaign_history_versions": (pipeline.campaign_history_versions_job, pipeline.CAMPAIGN_HISTORY_VERSIONS_SQL),
     "preview": (pipeline.preview_job, pipeline.PREVIEW_SQL),
     "batch_entry_monthly_channel": (pipeline.batch_entry_monthly_channel_job, marts.MONTHLY_BY_CHANNEL_SQL),
 }
@@ -99,7 +96,7 @@ def test_small_scale_matches_sql(spark, small_dir, name):
 ODD_CASES = ["clean_campaigns", "fact_marketing", "monthly_by_channel", "quality_report",
              "duplicate_report", "id_conflicts", "label_variants", "stream_dedup_retries",
              "stream_late_records", "stream_watermark_drops", "lambda_campaign_view", "bank_contacts_profile",
-             "deposit_feature_lift", "incremental_clean_by_delivery", "csv_sink"]
+             "deposit_feature_lift", "withdraw_delivery", "csv_sink"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

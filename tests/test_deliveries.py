@@ -10,7 +10,7 @@ from marquee.operators import cleaning
 from marquee.plans import deliveries as D
 from marquee.session import run_dir
 from marquee.schema import CLEAN_COLUMNS, RAW_DATA_COLUMNS
-from marquee.sources import tables
+from marquee.sources import parts, tables
 from marquee.streaming import queries, topic
 
 
@@ -20,7 +20,14 @@ def some(spark, small_dir):
     raw = tables.campaign_raw(spark, small_dir)
     names = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").limit(8).collect()]
     folder = run_dir(spark, "deliveries")
-    raw.filter(F.col("source_file").isin(names)).write.parquet(f"{folder}/campaign_raw.parquet")
+    rows = raw.filter(F.col("source_file").isin(names))
+    # Made-up corrections: the second delivery changes campaigns of the first, the third takes it back.
+    first = rows.filter(F.col("source_file") == names[0])
+    for name, more in ((names[1], 1), (names[2], 0)):
+        landed = rows.filter(F.col("source_file") == name).agg(F.max("landed_at")).first()[0]
+        again = first.withColumn("Clicks", F.col("Clicks") + more).withColumn("source_file", F.lit(name)).withColumn("landed_at", F.lit(landed))
+        rows = rows.unionByName(again)
+    rows.write.parquet(f"{folder}/campaign_raw.parquet")
     return folder
 
 
@@ -30,25 +37,48 @@ def test_each_delivery_lands_on_its_own(spark, some):
     assert shown == expected and len(shown) == 8
 
 
+def expected_tables(raw):
+    return {D.IncrementalCleaner: lambda: cleaning.clean_campaigns(raw.select(*RAW_DATA_COLUMNS)).select(*CLEAN_COLUMNS),
+            D.CurrentTable: lambda: D.latest_per_campaign(raw),
+            D.History: lambda: D.history_versions(raw)}
+
+
 @pytest.mark.parametrize("job", [D.IncrementalCleaner, D.CurrentTable, D.History])
-def test_a_run_that_stops_before_its_log_is_applied_once(spark, some, job, monkeypatch):
-    raw = tables.campaign_raw(spark, some)
-    first = raw.filter("source_file <= 'campaigns_20190128.csv'")
+def test_a_run_that_stops_before_its_commit_is_applied_once(spark, some, job, monkeypatch):
+    raw = tables.campaign_raw(spark, some).cache()
     root = run_dir(spark, "stopped")
+    assert job(spark, root, 3).run(raw, 2) == 2
 
-    def stop(rows, log_dir):
+    def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(D, "record_applied", stop)
-        job(spark, root).run(first)
-    assert job(spark, root).run(first) == 1
-    assert job(spark, root).run(raw) == 1
-    assert job(spark, root).run(raw) == 0
-    got = job(spark, root).result()
-    expected = {D.IncrementalCleaner: lambda: cleaning.clean_campaigns(raw.select(*RAW_DATA_COLUMNS)).select(*CLEAN_COLUMNS),
-                D.CurrentTable: lambda: D.latest_per_campaign(raw),
-                D.History: lambda: D.history_versions(raw)}[job]()
+        patch.setattr(parts.files, "create", stop)
+        job(spark, root, 3).run(raw)
+    assert job(spark, root, 3).run(raw) == 6
+    assert job(spark, root, 3).run(raw) == 0
+    got, expected = job(spark, root, 3).result(), expected_tables(raw)[job]()
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    if job is D.History:
+        assert got.filter("version = 3").count() > 0
+
+
+def test_a_run_rewrites_only_the_buckets_it_touches(spark, some):
+    raw = tables.campaign_raw(spark, some)
+    table = D.CurrentTable(spark, run_dir(spark, "buckets"), 16)
+    table.run(raw, 3)
+    before = dict(table.table.folders)
+    one = raw.filter("source_file = 'campaigns_20190107.csv'").limit(1).withColumn("landed_at", F.expr("landed_at + INTERVAL 9 YEARS"))
+    table.apply("a single late row", one)
+    assert sum(table.table.folders[k] != before.get(k) for k in table.table.folders) == 1
+
+
+@pytest.mark.parametrize("name, job", [("campaign_upsert_latest", D.CurrentTable), ("campaign_history_versions", D.History),
+                                       ("incremental_clean_by_delivery", D.IncrementalCleaner)])
+def test_queries_take_in_every_delivery(spark, some, name, job, monkeypatch):
+    monkeypatch.setattr(pipeline, "DELIVERIES_PER_START", 5)
+    got = getattr(pipeline, f"{name}_job")(spark, some)
+    expected = expected_tables(tables.campaign_raw(spark, some))[job]()
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
