@@ -176,6 +176,25 @@ FROM (SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS hour,
 GROUP BY hour"""
 
 
+def stream_correction_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for campaigns that arrive with other values than their previous message carried."""
+    folder = run_dir(spark, "stream_correction_alerts")
+    return Q.correction_alerts(_stream(spark, base_dir), f"{folder}/result", f"{folder}/checkpoint", spark)
+
+
+_CHANGED = ", ".join(f"CASE WHEN value.{c} IS DISTINCT FROM old.value.{c} THEN '{c}' END" for c in RAW_DATA_COLUMNS)
+STREAM_CORRECTION_ALERTS_SQL = f"""
+SELECT partition, "offset", "timestamp", Campaign_ID, old."offset" AS previous_offset, changed_fields,
+       old.value.Clicks AS clicks_before, value.Clicks AS clicks_after,
+       old.value.Impressions AS impressions_before, value.Impressions AS impressions_after,
+       old.value.ROI AS roi_before, value.ROI AS roi_after
+FROM (SELECT *, [x for x in [{_CHANGED}] if x IS NOT NULL] AS changed_fields
+      FROM (SELECT *, key.Campaign_ID AS Campaign_ID, lag({{'value': value, 'offset': "offset"}}) OVER (
+                PARTITION BY partition, key.Campaign_ID ORDER BY "offset") AS old FROM campaign_messages) AS m
+      WHERE old IS NOT NULL) AS c
+WHERE len(changed_fields) > 0"""
+
+
 def stream_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages that break a validation rule, with the first rule broken."""
     folder = run_dir(spark, "stream_quarantine")

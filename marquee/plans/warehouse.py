@@ -55,7 +55,11 @@ def read_fact(store: TableStore) -> DataFrame:
 
 def run_star_schema(store: TableStore, raw: DataFrame) -> dict[str, DataFrame]:
     """Clean, then store six dimensions and the fact, each replaced in full."""
-    clean = run_cleaning(store, raw)
+    return star_of(store, run_cleaning(store, raw))
+
+
+def star_of(store: TableStore, clean: DataFrame) -> dict[str, DataFrame]:
+    """Store the six dimensions and the fact of the clean rows."""
     store.write("campaign_labels", star.distinct_labels(clean))
     labels = store.read("campaign_labels")
     out = {}
@@ -153,3 +157,26 @@ def run_batch(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataF
         create_wide_view(spark, "wide_outcome", star.OUTCOME_BOOKS, WIDE_OUTCOME_COLUMNS)
         create_wide_view(spark, "wide_monthly", star.MONTHLY_BOOKS, WIDE_MONTHLY_COLUMNS)
         return {name: store.read(name) for name in names}
+
+
+def publish_catalog(spark: SparkSession, raw: DataFrame, root: str, reports: dict[str, str]) -> DataFrame:
+    """Store the warehouse of ``raw``, publish its tables and define ``reports`` as views on them.
+
+    A report is a SELECT over the views ``wide_outcome`` and ``wide_monthly``, which name the published tables; it is
+    worked out whenever it is read, so it follows the tables when they are rebuilt.  Returns ``object_name``,
+    ``object_type`` (``table`` for what is stored) and ``rows`` of each, as read by name.
+    """
+    store = TableStore(spark, root)
+    with exclusive_run(spark, root):
+        run_cleaning(store, raw)
+        store.publish(CLEAN, NULL_PROFILE)
+        dims = star_of(store, spark.table(CLEAN))
+        store_time_partitioned(store, star.wide_outcome(dims[FACT], dims))
+        store.publish(*dims, TIME_PARTITIONED)
+        create_wide_view(spark, "wide_outcome", star.OUTCOME_BOOKS, WIDE_OUTCOME_COLUMNS)
+        create_wide_view(spark, "wide_monthly", star.MONTHLY_BOOKS, WIDE_MONTHLY_COLUMNS)
+        for name, select in reports.items():
+            create_view(spark, name, select)
+    objects = [(name, "table") for name in (CLEAN, FACT, TIME_PARTITIONED, *CODE_BOOKS)] + [(name, "view") for name in reports]
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS object_name, '{kind}' AS object_type, count(*) AS rows FROM `{name}`" for name, kind in objects))

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.parsing import normalize_label
 from marquee.operators.cleaning import quarantine_reason
-from marquee.schema import RAW_DATA_COLUMNS, WIRE_VALUE_SCHEMA
+from marquee.schema import RAW_DATA_COLUMNS, TOPIC_SCHEMA, WIRE_VALUE_SCHEMA
 from marquee.sources.csv import stream_csv_writer
+from marquee.sources.parts import PartTable
 from marquee.streaming.sinks import BatchTable, SnapshotSink, UpsertSink, run_available
 from marquee.streaming.topic import widened_value
 
@@ -159,6 +161,57 @@ def late_records(stream: DataFrame, sink_path: str, checkpoint: str, spark: Spar
     return late.read_all(LATE_SCHEMA)
 
 
+ALERT_SCHEMA = ("partition int, offset bigint, timestamp timestamp, Campaign_ID bigint, previous_offset bigint, "
+                "changed_fields array<string>, clicks_before int, clicks_after int, impressions_before int, impressions_after int, "
+                "roi_before float, roi_after float")
+SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType()), *[TOPIC_SCHEMA[c] for c in ("partition", "offset", "timestamp", "value")]])
+
+
+def corrections(messages: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Messages with other values than the previous message of their campaign and topic partition, by offset.
+
+    ``seen`` holds earlier messages to compare with (columns of ``SEEN_SCHEMA``).  Numbers compare by value and NaN equals NaN.
+    """
+    rows = messages.select(F.col("key.Campaign_ID").alias("id"), *SEEN_SCHEMA.names[1:], F.lit(True).alias("new"))
+    if seen is not None:
+        rows = rows.unionByName(seen.withColumn("new", F.lit(False)))
+    order = Window.partitionBy("id", "partition").orderBy("offset")
+    rows = rows.withColumn("before", F.lag(F.struct("value", "offset")).over(order))
+    changed = F.filter(F.array(*[F.when(~F.col(f"value.{c}").eqNullSafe(F.col(f"before.value.{c}")), F.lit(c))
+                                 for c in WIRE_VALUE_SCHEMA.fieldNames()]), lambda c: c.isNotNull())
+    both = [F.col(f"{side}value.{c}").alias(f"{c.lower()}_{when}") for c in ("Clicks", "Impressions", "ROI")
+            for side, when in (("before.", "before"), ("", "after"))]
+    return (rows.filter(F.col("new") & F.col("before").isNotNull()).withColumn("changed_fields", changed).filter(F.size("changed_fields") > 0)
+            .select("partition", "offset", "timestamp", F.col("id").alias("Campaign_ID"), F.col("before.offset").alias("previous_offset"),
+                    "changed_fields", *both))
+
+
+def correction_alerts(stream: DataFrame, sink_path: str, checkpoint: str, spark: SparkSession, buckets: int = 16) -> DataFrame:
+    """Raise ``corrections`` batch by batch, remembering the last message of each campaign.
+
+    The last messages are stored in buckets of campaigns, of which a batch reads and rewrites only its own.  A batch
+    stores its alerts and then the messages; one that is replayed does only what it has not stored yet.
+    """
+    alerts = BatchTable(spark, sink_path, "alerts")
+    last = PartTable(spark, f"{sink_path}/last", SEEN_SCHEMA, F.pmod(F.hash("id"), F.lit(buckets)))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in last.runs:
+            return
+        batch = batch.persist()
+        own = batch.select(F.col("key.Campaign_ID").alias("id"), *SEEN_SCHEMA.names[1:])
+        touched = last.parts_of(own)
+        seen = last.read(touched)
+        if alerts.last_batch() < batch_id:
+            alerts.commit(batch_id, corrections(batch, seen))
+        newest = own.unionByName(seen).groupBy("id", "partition").agg(F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("m"))
+        last.replace(str(batch_id), newest.select("id", "partition", "m.*"), touched)
+        batch.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(store), checkpoint)
+    return alerts.read_all(ALERT_SCHEMA)
+
+
 def quarantine_stream(stream: DataFrame, bad_path: str, landing: str, checkpoints: str) -> None:
     """Check each message with the batch validation rules; bad ones to their own sink.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import pytest
 
 from marquee.jobs import analysis, marts, pipeline, quality, reports, streams, warehouse
+from marquee.plans import deliveries as D
+from marquee.sources import tables
 from tests.conftest import assert_same_bag
 
 CASES = {
@@ -56,6 +58,10 @@ CASES = {
     "stream_monthly_channel": (streams.stream_monthly_channel_job, streams.STREAM_MONTHLY_CHANNEL_SQL),
     "lambda_campaign_view": (streams.lambda_campaign_view_job, streams.LAMBDA_CAMPAIGN_VIEW_SQL),
     "land_campaign_file": (pipeline.land_campaign_file_job, pipeline.LAND_CAMPAIGN_FILE_SQL),
+    "publish_warehouse_catalog": (marts.publish_warehouse_catalog_job, marts.PUBLISH_WAREHOUSE_CATALOG_SQL),
+    "stream_correction_alerts": (streams.stream_correction_alerts_job, streams.STREAM_CORRECTION_ALERTS_SQL),
+    "latest rows": (lambda spark, folder: D.latest_per_campaign(tables.campaign_raw(spark, folder)), pipeline.CAMPAIGN_UPSERT_LATEST_SQL),
+    "history": (lambda spark, folder: D.history_versions(tables.campaign_raw(spark, folder)), pipeline.CAMPAIGN_HISTORY_VERSIONS_SQL),
     "withdraw_delivery": (pipeline.withdraw_delivery_job, pipeline.WITHDRAW_DELIVERY_SQL),
     "csv_sink": (pipeline.csv_sink_job, pipeline.CSV_SINK_SQL),
     "deposit_feature_lift": (analysis.deposit_feature_lift_job, analysis.DEPOSIT_FEATURE_LIFT_SQL),
@@ -95,7 +101,7 @@ def test_small_scale_matches_sql(spark, small_dir, name):
 # different rows for a campaign, as the odd tables do.
 ODD_CASES = ["clean_campaigns", "fact_marketing", "monthly_by_channel", "quality_report",
              "duplicate_report", "id_conflicts", "label_variants", "stream_dedup_retries",
-             "stream_late_records", "stream_watermark_drops", "lambda_campaign_view", "bank_contacts_profile",
+             "stream_late_records", "stream_watermark_drops", "stream_correction_alerts", "lambda_campaign_view", "bank_contacts_profile",
              "deposit_feature_lift", "withdraw_delivery", "csv_sink"]
 
 

@@ -97,6 +97,29 @@ def test_late_messages_are_the_same_over_blocks_and_batches(spark, small_dir, mo
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_correction_alerts_are_the_same_over_batches_and_restarts(spark, small_dir, monkeypatch):
+    messages = tables.campaign_messages(spark, small_dir)
+    expected = sorted(map(repr, queries.corrections(messages).collect()))
+    assert expected
+    folder = run_dir(spark, "alerts")
+    middle = messages.agg(F.max("offset")).first()[0] // 2
+
+    def drain():
+        return queries.correction_alerts(topic.stream_topic(spark, f"{folder}/topic"), f"{folder}/out", f"{folder}/state", spark)
+
+    messages.filter(F.col("offset") <= middle).write.parquet(f"{folder}/topic")
+    drain()
+    messages.filter(F.col("offset") > middle).write.mode("append").parquet(f"{folder}/topic")
+
+    def stop(*_):
+        raise RuntimeError("stopped between the alerts and the last messages")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(parts.PartTable, "replace", stop)
+        drain()
+    assert sorted(map(repr, drain().collect())) == expected
+
+
 def test_every_message_of_a_closed_window_counts_as_dropped(spark):
     rows = [(0, 0, "10:10"), (0, 1, "12:00"), (0, 2, "10:50"), (0, 3, "10:55"), (0, 4, "11:05"),  # 10:00 to 11:00 is closed
             (1, 70, "10:20"), (1, 71, "11:59"), (1, 72, "10:30")]  # still open

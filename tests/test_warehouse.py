@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.functions import codebooks
+from marquee.jobs import marts
 from marquee.operators import quality, star
 from marquee.plans import warehouse as plan
 from marquee.session import run_dir
@@ -49,6 +50,18 @@ def test_a_batch_run_publishes_its_tables_and_a_rerun_replaces_them(spark, small
     assert tables.read_table(spark, "catalog:default", "raw_campaigns").count() == 50
 
 
+def test_report_views_follow_rebuilt_tables(spark, small_dir):
+    root, raw = run_dir(spark, "catalog"), tables.campaign_raw(spark, small_dir)
+    plan.publish_catalog(spark, raw.limit(40), root, marts.REPORT_VIEWS)
+    few = spark.table("monthly_by_channel").count()
+    store = TableStore(spark, root)
+    store.publish(*plan.run_star_schema(store, raw))  # the views are not defined again
+    clean = star.wide_monthly(star.fact_marketing(plan.cleaning.clean_campaigns(raw)))
+    shown, expected = spark.table("monthly_by_channel"), plan.marts.monthly_by_channel(clean)
+    assert shown.columns == expected.columns and shown.count() == expected.count() > few
+    assert shown.agg({"total_clicks": "sum"}).first() == expected.agg({"total_clicks": "sum"}).first()
+
+
 def test_one_run_at_a_time_and_a_killed_run_gives_way(spark):
     root = run_dir(spark, "lock")
     with plan.exclusive_run(spark, root):
