@@ -4,6 +4,9 @@ upserts into a current table and a versioned campaign history.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +34,8 @@ def land_campaign_csv(spark: SparkSession, source: str, name: str, store: TableS
     """
     if not name.endswith(".csv"):
         raise ValueError(f"refusing to land {name!r}: a delivery must be a .csv file")
-    landed = read_csv(spark, source, RAW_CSV_SCHEMA, CSV_OPTIONS)
+    # Quoted texts may hold line breaks, so a file is read by one task, and many files by many.
+    landed = read_csv(spark, source, RAW_CSV_SCHEMA, {**CSV_OPTIONS, "multiLine": "true"})
     key = f"raw/{name[:-4]}"
     path = store.write(key, landed)
     if table:
@@ -52,15 +56,18 @@ def create_delivery_table(spark: SparkSession, table: str, location: str) -> Non
 
 
 def land_delivery(spark: SparkSession, rows: DataFrame, name: str, table: str, location: str) -> int:
-    """Add one delivery as the folder ``source_file=<name>``, make it visible and return its rows in the table.
+    """Store one delivery in a folder of its own, make it visible and return its rows in the table.
 
-    Existing folders are not touched and the table is not re-created.  Only the new partition is
-    registered and counted, so a landing costs the same however many came before it.
+    The table is not re-created and no other delivery is touched; only the new partition is registered and
+    counted, so a landing costs the same however many came before it.  Landing a delivery again
+    points its partition at the new folder, so its rows are there once.
     """
-    (rows.select(*RAW_DATA_COLUMNS, F.lit(name).alias(DELIVERY))
-     .write.mode("append").partitionBy(DELIVERY).parquet(location))
-    quoted = name.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({DELIVERY} = '{quoted}')")
+    folder = f"{location}/{quote(name)}/{uuid.uuid4().hex[:12]}"
+    rows.select(*RAW_DATA_COLUMNS).write.parquet(folder)
+    text = name.replace("\\", "\\\\").replace("'", "\\'")
+    partition = f"PARTITION ({DELIVERY} = '{text}')"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
     return spark.table(table).filter(F.col(DELIVERY) == name).count()
 

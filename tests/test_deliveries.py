@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from marquee.plans import deliveries as D
 from marquee.session import run_dir
 from marquee.schema import CLEAN_COLUMNS, RAW_DATA_COLUMNS
 from marquee.sources import parts, tables
+from marquee.sources.store import TableStore
 from marquee.streaming import queries, topic
 
 
@@ -37,6 +40,28 @@ def test_each_delivery_lands_on_its_own(spark, some):
     assert shown == expected and len(shown) == 8
 
 
+def test_landing_a_delivery_again_replaces_it(spark, some):
+    raw, folder = tables.campaign_raw(spark, some), run_dir(spark, "again")
+    table = f"landed_{uuid.uuid4().hex[:8]}"
+    D.create_delivery_table(spark, table, f"{folder}/table")
+    assert D.land_delivery(spark, raw.limit(5), "it's.csv", table, f"{folder}/table") == 5
+    assert D.land_delivery(spark, raw.limit(3), "b.csv", table, f"{folder}/table") == 3
+    assert D.land_delivery(spark, raw.limit(7), "it's.csv", table, f"{folder}/table") == 7
+    assert spark.table(table).count() == 10
+
+
+def test_texts_with_line_breaks_land_unchanged(spark, tmp_path):
+    """Made-up campaigns whose texts break off in the middle of a line."""
+    header = ",".join(RAW_DATA_COLUMNS)
+    for i in range(3):
+        (tmp_path / f"{i}.csv").write_bytes(f'{header}\n{i},"a\nb","c\r\nd"," e ",,,,"$1,000",,,,,,,,\n{i},x,,,,,,,,,,,,,,\n'.encode())
+    store = TableStore(spark, run_dir(spark, "breaks"))
+    got = D.land_campaign_csv(spark, str(tmp_path), "breaks.csv", store).filter("Campaign_Type IS NOT NULL")
+    assert {tuple(r)[1:4] for r in got.collect()} == {("a\nb", "c\r\nd", " e ")} and got.count() == 3
+    with pytest.raises(ValueError, match="must be a .csv"):
+        D.land_campaign_csv(spark, str(tmp_path), "breaks.txt", store)
+
+
 def expected_tables(raw):
     return {D.IncrementalCleaner: lambda: cleaning.clean_campaigns(raw.select(*RAW_DATA_COLUMNS)).select(*CLEAN_COLUMNS),
             D.CurrentTable: lambda: D.latest_per_campaign(raw),
