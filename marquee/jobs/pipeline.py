@@ -21,7 +21,9 @@ from marquee.sources.store import TableStore, write_partitioned
 DATA = ", ".join(RAW_DATA_COLUMNS)
 # Campaign rows for which a table that grows by deliveries gets one more bucket.
 ROWS_PER_BUCKET = 1_000_000
-DELIVERIES_PER_START = 250
+# Deliveries that are taken in one by one after the backlog, about a quarter of a year, and how many of them between two starts.
+SINGLE_DELIVERIES = 12
+DELIVERIES_PER_START = 6
 
 
 def _stand_in_csv(raw: DataFrame, folder: str) -> str:
@@ -77,13 +79,13 @@ def by_delivery(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
 
 
 def _taken_in(spark: SparkSession, base_dir: str, table: type[D.DeliveredTable], name: str) -> DataFrame:
-    """The stored table after all deliveries; every start takes in the next ones, each in a run of its own."""
-    folder = run_dir(spark, name)
-    raw = by_delivery(spark, base_dir, f"{folder}/incoming")
+    """The stored table after all deliveries: the backlog in one run, then each in a run of its own, over several starts."""
+    folder, raw = run_dir(spark, name), tables.campaign_raw(spark, base_dir)
     buckets = 1 + raw.count() // ROWS_PER_BUCKET
-    while table(spark, f"{folder}/table", buckets).run(raw, DELIVERIES_PER_START):
+    table(spark, folder, buckets).load_backlog(raw, SINGLE_DELIVERIES)
+    while table(spark, folder, buckets).run(raw, DELIVERIES_PER_START):
         pass
-    return table(spark, f"{folder}/table", buckets).result()
+    return table(spark, folder, buckets).result()
 
 
 def incremental_clean_by_delivery_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,6 +78,9 @@ RAW_COLUMNS = RAW_DATA_COLUMNS + [DELIVERY, "landed_at"]
 RAW_SCHEMA = T.StructType([*RAW_CSV_SCHEMA.fields, T.StructField(DELIVERY, T.StringType()), T.StructField("landed_at", T.TimestampType())])
 
 
+BACKLOG = "all up to "  # names the run that took in every delivery up to the one that follows
+
+
 class DeliveredTable:
     """A stored table that takes in deliveries in the order in which they landed, each in a run of its own.
 
@@ -103,18 +106,31 @@ class DeliveredTable:
         return rows.coalesce(1) if self.buckets == 1 else rows
 
     def apply(self, name: str, rows: DataFrame) -> None:
-        """Take in one delivery."""
+        """Take in ``rows`` as the run ``name``."""
         ids = rows.select(F.col("Campaign_ID").cast("bigint").alias(self.id_column))
         parts = self.table.parts_of(ids) if self.buckets > 1 else ["0"]
         self.table.replace(name, self.merged(self.table.read(parts), rows), parts)
 
+    def pending(self, raw: DataFrame) -> list[str]:
+        """Deliveries of ``raw`` that are not applied yet, in the order in which they landed."""
+        landed = raw.groupBy(DELIVERY).agg(F.min("landed_at").alias("at")).orderBy("at", DELIVERY).collect()
+        names, runs = [r[DELIVERY] for r in landed], set(self.table.runs)
+        loaded = max((i for i, name in enumerate(names, 1) if BACKLOG + name in runs), default=0)
+        return [name for name in names[loaded:] if name not in runs]
+
+    def load_backlog(self, raw: DataFrame, but: int) -> None:
+        """Fill a table that is still empty with all deliveries but the last few, in a single run."""
+        names = self.pending(raw)
+        if not self.table.runs and len(names) > but:
+            later = names[len(names) - but:]
+            self.apply(BACKLOG + names[len(names) - but - 1], raw.filter(~F.col(DELIVERY).isin(later)))
+
     def run(self, raw: DataFrame, most: int | None = None) -> int:
         """Take in the deliveries of ``raw`` that are not applied yet, at ``most`` so many; returns their number.
 
         ``raw`` is best stored by delivery, so that each run reads only its own rows.
         """
-        landed = raw.groupBy(DELIVERY).agg(F.min("landed_at").alias("at")).orderBy("at", DELIVERY).collect()
-        todo = [r[DELIVERY] for r in landed if r[DELIVERY] not in self.table.runs][:most]
+        todo = self.pending(raw)[:most]
         for name in todo:
             self.apply(name, raw.filter(F.col(DELIVERY) == name))
         return len(todo)

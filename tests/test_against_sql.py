@@ -9,8 +9,6 @@ from __future__ import annotations
 import pytest
 
 from marquee.jobs import analysis, marts, pipeline, quality, reports, streams, warehouse
-from marquee.plans import deliveries as D
-from marquee.sources import tables
 from tests.conftest import assert_same_bag
 
 CASES = {
@@ -60,8 +58,10 @@ CASES = {
     "land_campaign_file": (pipeline.land_campaign_file_job, pipeline.LAND_CAMPAIGN_FILE_SQL),
     "publish_warehouse_catalog": (marts.publish_warehouse_catalog_job, marts.PUBLISH_WAREHOUSE_CATALOG_SQL),
     "stream_correction_alerts": (streams.stream_correction_alerts_job, streams.STREAM_CORRECTION_ALERTS_SQL),
-    "latest rows": (lambda spark, folder: D.latest_per_campaign(tables.campaign_raw(spark, folder)), pipeline.CAMPAIGN_UPSERT_LATEST_SQL),
-    "history": (lambda spark, folder: D.history_versions(tables.campaign_raw(spark, folder)), pipeline.CAMPAIGN_HISTORY_VERSIONS_SQL),
+    "campaign_upsert_latest": (pipeline.campaign_upsert_latest_job, pipeline.CAMPAIGN_UPSERT_LATEST_SQL),
+    "campaign_history_versions": (pipeline.campaign_history_versions_job, pipeline.CAMPAIGN_HISTORY_VERSIONS_SQL),
+    "incremental_clean_by_delivery": (pipeline.incremental_clean_by_delivery_job,
+                                      pipeline.INCREMENTAL_CLEAN_BY_DELIVERY_SQL),
     "withdraw_delivery": (pipeline.withdraw_delivery_job, pipeline.WITHDRAW_DELIVERY_SQL),
     "csv_sink": (pipeline.csv_sink_job, pipeline.CSV_SINK_SQL),
     "deposit_feature_lift": (analysis.deposit_feature_lift_job, analysis.DEPOSIT_FEATURE_LIFT_SQL),
@@ -102,7 +102,7 @@ def test_small_scale_matches_sql(spark, small_dir, name):
 ODD_CASES = ["clean_campaigns", "fact_marketing", "monthly_by_channel", "quality_report",
              "duplicate_report", "id_conflicts", "label_variants", "stream_dedup_retries",
              "stream_late_records", "stream_watermark_drops", "stream_correction_alerts", "lambda_campaign_view", "bank_contacts_profile",
-             "deposit_feature_lift", "withdraw_delivery", "csv_sink"]
+             "deposit_feature_lift", "withdraw_delivery", "incremental_clean_by_delivery", "csv_sink"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -101,7 +101,8 @@ def test_a_run_rewrites_only_the_buckets_it_touches(spark, some):
 @pytest.mark.parametrize("name, job", [("campaign_upsert_latest", D.CurrentTable), ("campaign_history_versions", D.History),
                                        ("incremental_clean_by_delivery", D.IncrementalCleaner)])
 def test_queries_take_in_every_delivery(spark, some, name, job, monkeypatch):
-    monkeypatch.setattr(pipeline, "DELIVERIES_PER_START", 5)
+    monkeypatch.setattr(pipeline, "SINGLE_DELIVERIES", 4)
+    monkeypatch.setattr(pipeline, "DELIVERIES_PER_START", 3)
     got = getattr(pipeline, f"{name}_job")(spark, some)
     expected = expected_tables(tables.campaign_raw(spark, some))[job]()
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
