@@ -111,3 +111,11 @@ def deposit_propensity_model_job(spark: SparkSession, base_dir: str) -> DataFram
 def deposit_feature_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client and call features ranked by mutual information with the deposit outcome."""
     return bank.feature_importance(tables.bank_contacts(spark, base_dir))
+
+
+def deposit_call_plan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank all clients for the next deposit calls; store the models and the gains of each tenth of the calls."""
+    folder = run_dir(spark, "deposit_call_plan")
+    plan, gains = models.deposit_call_plan(tables.bank_contacts(spark, base_dir), folder)
+    gains.coalesce(1).write.parquet(f"{folder}/gains")
+    return plan

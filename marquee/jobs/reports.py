@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.codebooks import CODE_BOOKS
 from marquee.jobs.sqlparts import (
-    CLEAN_CTE, MONTH, WITH_FACT, WITH_WIDE_MONTHLY, WITH_WIDE_OUTCOME, sql_date, sql_encode, sql_label,
+    CLEAN_CTE, MONTH, WITH_FACT, WITH_WIDE_MONTHLY, WITH_WIDE_OUTCOME, clean_select, sql_date, sql_encode, sql_label,
 )
 from marquee.jobs.warehouse import clean, fact, wide_monthly_view, wide_outcome_view
-from marquee.operators import analytics, deliveries
+from marquee.operators import analytics, deliveries, models
 from marquee.operators.cleaning import LABEL_COLUMNS
 from marquee.schema import RAW_DATA_COLUMNS
 from marquee.sources import tables
@@ -87,6 +87,48 @@ UNKNOWN_LABELS_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(
     for b in CODE_BOOKS.values())
 
 
+def month_completeness_by_delivery_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's rows, clicks and campaigns grew as deliveries arrived, to tell when a month is final."""
+    return deliveries.month_completeness(tables.campaign_raw(spark, base_dir))
+
+
+_DELIVERY_DAY = "CAST(timezone('UTC', landed_at) AS DATE)"
+MONTH_COMPLETENESS_BY_DELIVERY_SQL = f"""
+WITH a AS (SELECT * EXCLUDE (day), min(day) AS day FROM ({clean_select('campaign_raw', f', {_DELIVERY_DAY} AS day')}) GROUP BY ALL),
+m AS (SELECT {MONTH} AS month_date, day, campaign_id, clicks FROM a),
+d AS (SELECT month_date, day, count(*) AS new_rows, sum(clicks) AS new_clicks FROM m GROUP BY ALL),
+t AS (SELECT month_date, sum(clicks) AS all_clicks FROM m GROUP BY ALL)
+SELECT d.month_date, d.day AS delivery_day, new_rows, CAST(new_clicks AS BIGINT) AS new_clicks,
+       count(*) AS rows_so_far, CAST(sum(m.clicks) AS BIGINT) AS clicks_so_far,
+       count(DISTINCT m.campaign_id) AS campaigns_so_far,
+       CASE WHEN all_clicks <> 0 THEN sum(m.clicks) / all_clicks END AS clicks_share
+FROM d JOIN m ON m.month_date IS NOT DISTINCT FROM d.month_date AND m.day <= d.day
+JOIN t ON t.month_date IS NOT DISTINCT FROM d.month_date
+GROUP BY d.month_date, d.day, new_rows, new_clicks, all_clicks"""
+
+
+def delivery_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each delivery day's mix of labels departs from everything delivered before."""
+    return deliveries.delivery_drift(tables.campaign_raw(spark, base_dir))
+
+
+_LABELS = " UNION ALL ".join(f"SELECT {_DELIVERY_DAY} AS day, '{c}' AS column_name, {sql_label(c)} AS label FROM campaign_raw"
+                             for c in LABEL_COLUMNS)
+DELIVERY_DRIFT_SQL = f"""
+WITH u AS ({_LABELS}),
+c AS (SELECT day, column_name, label, count(*) AS n FROM u GROUP BY ALL),
+d AS (SELECT day, column_name, sum(n) AS rows FROM c GROUP BY ALL),
+-- every label seen up to a day, with its rows on that day and before it
+s AS (SELECT d.day, d.column_name, d.rows, c.label, coalesce(sum(c.n) FILTER (WHERE c.day = d.day), 0) AS now,
+             coalesce(sum(c.n) FILTER (WHERE c.day < d.day), 0) AS earlier
+      FROM d JOIN c ON c.column_name = d.column_name AND c.day <= d.day GROUP BY ALL),
+t AS (SELECT *, sum(earlier) OVER (PARTITION BY day, column_name) AS rows_before FROM s)
+SELECT day AS delivery_day, column_name, CAST(rows AS BIGINT) AS rows,
+       count(*) FILTER (WHERE earlier = 0) AS new_labels,
+       CASE WHEN rows_before > 0 THEN sum(abs(now / rows - earlier / rows_before)) / 2 END AS drift
+FROM t GROUP BY day, column_name, rows, rows_before"""
+
+
 # --- analytics ---------------------------------------------------------------------
 
 def campaign_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,3 +246,8 @@ SELECT gender, age_group, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT campaign_id) AS BIGINT) AS campaigns,
        CAST(sum(clicks) AS BIGINT) AS total_clicks, avg(conversion_rate) AS avg_conversion_rate
 FROM clean GROUP BY gender, age_group"""
+
+
+def campaign_roi_drivers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each campaign type, company, audience, channel, language and segment adds to ROI, the others staying equal."""
+    return models.label_effects(wide_outcome_view(spark, base_dir), "roi", models.DRIVERS).withColumnRenamed("mean", "mean_roi")

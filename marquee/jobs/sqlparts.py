@@ -54,8 +54,8 @@ VALID_METRICS = " AND ".join(
     sql_valid_metric(f"CAST({m} AS DOUBLE)") for m in METRICS)
 
 
-def clean_select(source: str) -> str:
-    """SELECT of the 18 clean columns (before deduplication) over a raw relation."""
+def clean_select(source: str, extra: str = "") -> str:
+    """SELECT of the 18 clean columns (before deduplication), and of ``extra`` ones, over a raw relation."""
     audience = sql_label("Target_Audience")
     return f"""
 SELECT
@@ -80,7 +80,7 @@ SELECT
        ELSE CASE lower(regexp_extract({audience}, '\\b(men|women|all)\\b', 1))
             WHEN 'men' THEN 'Men' WHEN 'women' THEN 'Women' WHEN 'all' THEN 'All' ELSE '' END
   END AS gender,
-  regexp_extract({audience}, '([0-9]+-[0-9]+)', 1) AS age_group
+  regexp_extract({audience}, '([0-9]+-[0-9]+)', 1) AS age_group{extra}
 FROM {source}
 WHERE {VALID_METRICS}"""
 

@@ -38,6 +38,9 @@ CASES = {
     "id_conflicts": (reports.id_conflicts_job, reports.ID_CONFLICTS_SQL),
     "late_delivery_report": (reports.late_delivery_report_job, reports.LATE_DELIVERY_REPORT_SQL),
     "label_variants": (reports.label_variants_job, reports.LABEL_VARIANTS_SQL),
+    "month_completeness_by_delivery": (reports.month_completeness_by_delivery_job,
+                                       reports.MONTH_COMPLETENESS_BY_DELIVERY_SQL),
+    "delivery_drift": (reports.delivery_drift_job, reports.DELIVERY_DRIFT_SQL),
     "unknown_labels": (reports.unknown_labels_job, reports.UNKNOWN_LABELS_SQL),
     "channel_segment_cube": (reports.channel_segment_cube_job, reports.CHANNEL_SEGMENT_CUBE_SQL),
     "top_campaigns_by_roi": (reports.top_campaigns_by_roi_job, reports.TOP_CAMPAIGNS_BY_ROI_SQL),
@@ -102,7 +105,8 @@ def test_small_scale_matches_sql(spark, small_dir, name):
 ODD_CASES = ["clean_campaigns", "fact_marketing", "monthly_by_channel", "quality_report",
              "duplicate_report", "id_conflicts", "label_variants", "stream_dedup_retries",
              "stream_late_records", "stream_watermark_drops", "stream_correction_alerts", "lambda_campaign_view", "bank_contacts_profile",
-             "deposit_feature_lift", "withdraw_delivery", "incremental_clean_by_delivery", "csv_sink"]
+             "deposit_feature_lift", "withdraw_delivery", "incremental_clean_by_delivery", "csv_sink",
+             "month_completeness_by_delivery", "delivery_drift"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
