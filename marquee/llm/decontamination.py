@@ -1,11 +1,11 @@
 """Finding benchmark passages in documents, edits included.
 
-Benchmark items are cut into overlapping segments.  If a segment occurs in a text with
+Every run of ``SEGMENT`` bytes of a benchmark item is a segment.  If a segment occurs in a text with
 at most ``k`` edits, the two share at least ``length + 1 - q - k*q`` runs of ``q`` characters
 (the q-gram lemma), all of them near one diagonal.  Stretches of text with too few
 known runs are ruled out first; what is left is counted in overlapping diagonal
-bands of each item, and bands that reach the bound are verified by an edit-distance alignment
-within the band.
+bands of each item.  In bands that reach the bound, every segment with enough of the shared runs is verified by an
+edit-distance alignment within the band.  Items too short for that are looked for as exact whole words.
 
 Texts and items are compared in lower case, with every run of blanks and ASCII
 punctuation as one space.
@@ -25,10 +25,10 @@ from marquee.llm import texts
 from marquee.sources.tables import read_table
 
 Q = 8
-SEGMENT, STEP = 64, 16      # bytes; a passage of 79 bytes or more of an item always holds a whole segment
+SEGMENT = 64                # bytes
 EDIT_SHARE = 0.05           # edits allowed for each byte of a segment
-SHORTEST = 20               # items with fewer bytes would match ordinary text; they are left out
-BLOCK_BYTES = 16 << 20      # benchmark text that one pass over the documents looks for
+SHORTEST = 20               # items with fewer bytes have too few q-grams for any edit; they are matched exactly
+BLOCK_BYTES = 8 << 20       # benchmark text that one pass over the documents looks for; its index takes 16 times as much
 TABLE_BITS = 21
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -88,20 +88,24 @@ def edits_within(segment: bytes, text: bytes) -> int:
 class Index:
     """The q-grams of a block of benchmark items and where they stand."""
 
-    ids: list[int]
+    ids: list[int | None]
     items: list[bytes]
     table: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        codes = [gram_codes(np.frombuffer(t, np.uint8))[:len(t) - Q + 1] for t in self.items]
+        long = [t if len(t) >= SHORTEST else b"" for t in self.items]
+        codes = [gram_codes(np.frombuffer(t, np.uint8))[:max(len(t) - Q + 1, 0)] for t in long]
         self.codes = np.concatenate(codes or [np.zeros(0, np.uint64)])
-        self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-        self.at = np.concatenate([np.arange(len(c)) for c in codes] or [np.zeros(0, np.int64)])
+        self.item = np.repeat(np.arange(len(codes), dtype=np.int32), [len(c) for c in codes])
+        self.at = np.concatenate([np.arange(len(c), dtype=np.int32) for c in codes] or [np.zeros(0, np.int32)])
         order = np.argsort(self.codes, kind="stable")
         self.codes, self.item, self.at = self.codes[order], self.item[order], self.at[order]
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[slots(self.codes)] = True
-        self.lengths = sorted({min(len(t), SEGMENT) for t in self.items})
+        self.lengths = sorted({min(len(t), SEGMENT) for t in long if t})
+        self.short: dict[int, list[int]] = {}  # short items by length, in the order of their text
+        for i in sorted((i for i, t in enumerate(self.items) if len(t) < SHORTEST), key=lambda i: self.items[i]):
+            self.short.setdefault(len(self.items[i]), []).append(i)
 
     def stretches(self, codes: np.ndarray) -> np.ndarray:
         """Positions of known q-grams in stretches dense enough to hold a whole segment."""
@@ -118,25 +122,49 @@ class Index:
                 near |= ends[np.minimum(x + 1, len(dense))] > ends[np.maximum(x + 1 - width, 0).clip(max=len(dense))]
         return np.flatnonzero(known & near)
 
+    def find_short(self, raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The same as ``find``, for the short items."""
+        edge = np.ones(len(raw) + 1, bool)  # whether a word may start or end here
+        edge[1:-1] = (raw[1:] == 32) | (raw[:-1] == 32)
+        edge[offsets] = True
+        for length, items in self.short.items():
+            if len(raw) < length:
+                continue
+            starts = np.flatnonzero(edge[:len(raw) - length + 1] & edge[length:])
+            text = np.searchsorted(offsets, starts, "right") - 1
+            inside = starts + length <= offsets[text + 1]
+            starts, text = starts[inside], text[inside]
+            words = np.lib.stride_tricks.sliding_window_view(raw, length)[starts].reshape(-1).view(f"S{length}")
+            known = np.array([self.items[i] for i in items])
+            low, high = np.searchsorted(known, words, "left"), np.searchsorted(known, words, "right")
+            hits = high > low
+            for t, a, z in set(zip(text[hits].tolist(), low[hits].tolist(), high[hits].tolist())):
+                for i in items[a:z]:
+                    yield t, self.ids[i], length, 0
+
     def find(self, raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, matched bytes of the item, fewest edits of a segment) for each item found in a batch."""
+        yield from self.find_short(raw, offsets)
+        if not self.lengths:
+            return
         codes = gram_codes(raw)
         x = self.stretches(codes)
         low = np.searchsorted(self.codes, codes[x], "left")
         n = np.searchsorted(self.codes, codes[x], "right") - low
         entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        x, item = np.repeat(x, n), self.item[entry]
+        x, item, gram = np.repeat(x, n), self.item[entry], self.at[entry]
         text = np.searchsorted(offsets, x, "right") - 1
         width = 2 * (int(SEGMENT * EDIT_SHARE) + 1)
-        band = (x - self.at[entry]) // width
+        band = (x - gram) // width
         lowest = int(band.min()) if len(band) else 0
         bands = int(band.max()) - lowest + 2 if len(band) else 1
         key = (text * len(self.items) + item) * bands + band - lowest
-        found, count = np.unique(np.concatenate([key, key + 1]), return_counts=True)
+        key = np.concatenate([key, key + 1])
+        order = np.argsort(key, kind="stable")
+        found, begin, count = np.unique(key[order], return_index=True, return_counts=True)
         enough = count >= min(bound(length)[1] for length in self.lengths)
-        found, count = found[enough], count[enough]
-        results: dict[tuple[int, int], tuple[set[int], int]] = {}
-        for f, c in zip(found.tolist(), count.tolist()):
+        results: dict[tuple[int, int], tuple[np.ndarray, int]] = {}
+        for f, c, o in zip(found[enough].tolist(), count[enough].tolist(), begin[enough].tolist()):
             pair, b = f // bands, f % bands + lowest
             t, i = divmod(pair, len(self.items))
             whole = self.items[i]
@@ -144,25 +172,28 @@ class Index:
             k, least = bound(length)
             if c < least:
                 continue
+            # Segments that share enough runs with this band of the text.
+            shared = np.bincount(gram[order[o:o + c] % len(gram)] + 1, minlength=len(whole) - Q + 2).cumsum()
+            starts = np.flatnonzero(shared[length - Q + 1:] - shared[:len(whole) - length + 1] >= least)
             first = (b - 1) * width  # the band's diagonals: from here to 2 * width further
-            covered, fewest = results.get((t, i), (set(), length))
-            for at in sorted({*range(0, len(whole) - length + 1, STEP), len(whole) - length}):
+            covered, fewest = results.get((t, i), (np.zeros(len(whole) - length + 1, bool), length))
+            for at in starts[~covered[starts]].tolist():
                 a, z = max(first + at - k, int(offsets[t])), min(first + 2 * width + at + length + k, int(offsets[t + 1]))
-                if z - a >= length - k and at not in covered:
+                if z - a >= length - k:
                     edits = edits_within(whole[at:at + length], raw[a:z].tobytes())
                     if edits <= k:
-                        covered.add(at)
+                        covered[at] = True
                         fewest = min(fewest, edits)
-            if covered:
+            if covered.any():
                 results[t, i] = covered, fewest
         for (t, i), (covered, fewest) in results.items():
             length = min(len(self.items[i]), SEGMENT)
-            yield t, self.ids[i], len({p for at in covered for p in range(at, at + length)}), fewest
+            yield t, self.ids[i], int(np.count_nonzero(np.convolve(covered, np.ones(length, np.int64)))), fewest
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Index]:
     """The items in blocks of about ``BLOCK_BYTES``, each small enough to send to every task."""
-    items = benchmark.filter("text IS NOT NULL AND item_id IS NOT NULL").select(
+    items = benchmark.filter("text IS NOT NULL").select(
         F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-size // BLOCK_BYTES)
@@ -172,7 +203,7 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Index]:
         for r in rows:
             raw = np.frombuffer(r["text"].encode(), np.uint8)
             folded.append(normalise(raw, np.array([0, len(raw)]))[0].tobytes().strip())
-        kept = [(r["item_id"], t) for r, t in zip(rows, folded) if len(t) >= SHORTEST]
+        kept = [(r["item_id"], t) for r, t in zip(rows, folded) if t]
         if kept:
             yield Index([i for i, _ in kept], [t for _, t in kept])
 
@@ -182,7 +213,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage is a segment of ``SEGMENT`` bytes of the item (the whole item if it is shorter) with
     at most one edit for every 20 bytes.  ``matched_bytes`` counts the item's bytes in such segments,
-    ``edits`` is that of the best one.  Null and empty texts hold nothing; rows of one ``doc_id``
+    ``edits`` is that of the best one.  Items under ``SHORTEST`` bytes must occur exactly, as whole words; leave those out
+    of ``benchmark`` that are ordinary words.  Items with a null id are found like others.  Null and empty texts hold nothing; rows of one ``doc_id``
     count as one document; an empty benchmark gives no rows.
     """
     spark = docs.sparkSession
