@@ -23,6 +23,7 @@ SAMPLE_ROWS = 5_000    # labelled documents, about, that the word weights are le
 WORDS = 3_000          # words with a weight: the most frequent ones of the sample
 STEPS = 60
 CLOSE = 1e-6           # relative distance from the targets at which the fit ends
+GROWTH = 4             # rows that repeating documents may make of one, on average
 EVENNESS = 0.7         # default targets: token shares to this power, which lifts small domains
 
 
@@ -43,10 +44,11 @@ def word_table(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, size: int =
     if not domains:
         return [], []
     one = rows.select("domain", F.explode(words(F.col("text"))).alias("word")).filter("word <> ''")
-    counts = one.groupBy("word").pivot("domain", domains).count().na.fill(0)
-    total = sum((F.col(f"`{d}`") for d in domains), F.lit(0))
-    top = counts.withColumn("_n", total).orderBy(F.desc("_n"), "word").limit(size).collect()
-    n = np.array([[r[d] for d in domains] for r in top], float).reshape(len(top), len(domains)) + 0.5
+    # Columns are numbered, as names may differ in case only.
+    counts = one.groupBy("word").agg(F.count(F.lit(1)).alias("n"),
+                                     *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)))
+    top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
+    n = np.array([[r[f"n{i}"] for i in range(len(domains))] for r in top], float).reshape(len(top), len(domains)) + 0.5
     weights = np.log(n / n.sum(0))
     prior = np.log(np.array([shares[d] for d in domains], float) / sum(shares.values()))
     return domains, [(None, prior.tolist()), *((r["word"], w.tolist()) for r, w in zip(top, weights))]
@@ -147,16 +149,19 @@ def mix(docs: DataFrame, domain: str = "lang", shares: dict[str, float] | None =
         F.map_from_arrays(names, "p").alias("posteriors"), rate(theta).alias("rate"))
 
 
-def apply_rates(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def apply_rates(docs: DataFrame, mixed: DataFrame, growth: float = GROWTH) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says, so that the token shares meet the targets.
 
     Rates are scaled so that the lowest one above 0 becomes 1: no document with a rate is lost,
-    and documents of scarce domains repeat.  The fraction of a rate is settled by a hash of the id, the
-    same in every run.  Rows with a null id stay as they are.
+    and documents of scarce domains repeat.  If that made more than ``growth`` rows of one on average, the rates are
+    scaled to that total instead, and documents with lower rates stay once.  The fraction of a rate is settled by a
+    hash of the id, the same in every run.  Rows with a null id stay as they are.
     """
-    lowest = mixed.filter("rate > 0").agg(F.min("rate")).first()[0] or 1.0
+    rates = mixed.agg(F.min(F.when(F.col("rate") > 0, F.col("rate"))).alias("lowest"), F.avg("rate").alias("mean")).first()
+    once = max(rates["lowest"] or 1.0, (rates["mean"] or 0.0) / growth)
     share = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    times = mixed.select("doc_id", F.floor(F.col("rate") / lowest + 1e-9 + share).cast("int").alias("_times"))
+    copies = F.greatest(F.floor(F.col("rate") / once + 1e-9 + share), (F.col("rate") > 0).cast("bigint"))
+    times = mixed.select("doc_id", copies.cast("int").alias("_times"))
     rows = docs.join(times, "doc_id", "left").withColumn("_times", F.coalesce("_times", F.lit(1)))
     return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*docs.columns)
 
