@@ -20,31 +20,42 @@ from marquee.llm import texts, tokenizer
 REMEMBERED = 300_000  # merged pieces whose counts a worker keeps at once; forgetting them costs time only
 
 
-def whole_tokens(enc: tokenizer.Encoder) -> list[str]:
-    """Vocabulary strings that the split leaves in one piece and that encode alone as one token."""
+def whole_tokens(enc: tokenizer.Encoder) -> tuple[list[str], bool]:
+    """Vocabulary strings that the library encodes alone as one token, and whether all whole pieces do.
+
+    Strings that the split cuts never occur as a piece and don't count.
+    """
     import regex
 
     split = regex.compile(tokenizer.SPLIT)
-    found = []
+    pieces = []
     for piece, token in enc.ranks.items():
         try:
             text = piece.decode("utf-8")
         except UnicodeDecodeError:
             continue  # part of a character: never a piece of its own
-        if split.findall(text) == [text] and enc.encode(text) == [token]:
-            found.append(text)
-    return found
+        if split.findall(text) == [text]:
+            pieces.append((text, token))
+    alone = enc.library.encode_batch([text for text, _ in pieces], add_special_tokens=False)
+    proven = [text for (text, token), found in zip(pieces, alone) if found.ids == [token]]
+    return proven, len(proven) == len(pieces)
 
 
 class PieceCounts(dict):
-    """Token count of each piece: whole tokens are given, others are merged when first met."""
+    """Token count of each piece: whole tokens are given, others are merged when first met.
+
+    The fast merge loop takes any piece in the vocabulary for one token, so it serves only if all are proven to be.
+    """
 
-    def __init__(self, single: list[str], enc: tokenizer.Encoder):
+    def __init__(self, single: list[str], fast: bool, enc: tokenizer.Encoder):
         super().__init__(dict.fromkeys(single, 1))
-        self.single, self.enc = single, enc
+        self.single, self.fast, self.enc = single, fast, enc
 
     def __missing__(self, piece: str) -> int:
-        n = len(self.enc.fast.encode_ordinary(piece)) if len(piece) <= tokenizer.LONG else len(self.enc.encode(piece))
+        if self.fast and len(piece) <= tokenizer.LONG:
+            n = len(self.enc.fast.encode_ordinary(piece))
+        else:
+            n = len(self.enc.library.encode(piece, add_special_tokens=False).ids)
         if len(piece) <= 64:
             self[piece] = n
         return n
@@ -70,11 +81,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        content, single = shared.value
+        content, whole = shared.value
         enc = tokenizer.encoder(content)
         split = regex.compile(tokenizer.SPLIT).findall
         special = regex.compile("|".join(map(regex.escape, sorted(enc.specials, key=len, reverse=True))) or r"(?!)")
-        counts = PieceCounts(single, enc) if single is not None else None
+        counts = PieceCounts(*whole, enc) if whole is not None else None
 
         def of(text: str) -> int:
             if counts is None:
