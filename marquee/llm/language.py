@@ -141,16 +141,23 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
 
 
 def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE) -> DataFrame:
-    """The rows of ``docs``, all columns included, whose text has a language; those that get ``und`` go."""
+    """The rows of ``docs``, all columns included, whose text has a letter; a null ``lang`` becomes the predicted one.
+
+    If no language was learned, null ones stay.
+    """
     model = Profiles(profiles, size)
-    at = docs.columns.index("text")
+    at, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [t.is_valid and model.predict(t.as_py())[0] != UNKNOWN for t in batch.column(at)]
-            yield batch.filter(pa.array(known, pa.bool_()))
-
-    return docs.mapInArrow(keep, docs.schema) if profiles else docs
+            contents, given = batch.column(at).to_pylist(), batch.column(lang).to_pylist()
+            known = [any(map(str.isalpha, t or "")) for t in contents]
+            if model.names:
+                given = [model.predict(t)[0] if k and g is None else g for t, k, g in zip(contents, known, given)]
+            filled = batch.set_column(lang, batch.schema.field(lang), pa.array(given, batch.schema.field(lang).type))
+            yield filled.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def language_job(spark: SparkSession, base_dir: str) -> DataFrame:

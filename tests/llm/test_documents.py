@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, language, mixing, token_counts, token_table, tokenizer, toxicity, winnowing
 from marquee.session import run_dir
@@ -111,7 +112,9 @@ def test_languages_and_texts_without_letters(spark):
     profiles = language.learn_profiles(df.filter("doc_id < 20"))
     got = {r["doc_id"]: r["lang_pred"] for r in language.identify(df, profiles).collect()}
     assert all(got[i] == k for i, t, k in rows[:40]) and got[99] == got[98] == "und"
-    assert language.keep_identified(df, profiles).count() == 40
+    kept = language.keep_identified(df.withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.col("lang"))), profiles).collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(i, k) for i, _, k in rows[:40]]
+    assert language.keep_identified(df, {}).count() == 40
     assert {r["lang_pred"] for r in language.identify(df, {}).collect()} == {"und"}
 
 
@@ -143,6 +146,50 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.find_passages(df, bench.limit(0)).count() == 0
 
 
+def test_every_excerpt_of_a_segment_is_found(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    item = " ".join(word() for _ in range(40))
+    filler = lambda: " ".join(word() for _ in range(20))
+    docs = [f"{filler()}x{item[at:at + decontamination.SEGMENT]}x{filler()}" for at in range(0, len(item) - decontamination.SEGMENT, 7)]
+    far = [f"{filler()} {item[at:at + 40]} {filler()}" for at in range(0, 60, 7)]
+    bench = spark.createDataFrame([(None, item)], "item_id long, text string")
+    found = decontamination.find_passages(frame(spark, docs + far), bench).collect()
+    assert sorted(r["doc_id"] // 2 for r in found) == list(range(len(docs)))
+    assert all(r["item_id"] is None and decontamination.SEGMENT <= r["matched_bytes"] < 80 for r in found)
+    assert decontamination.without_passages(frame(spark, docs + far), bench).count() == len(far)
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = ["Two plus two?", "four", "é", "", "  ", "two plus"]
+    docs = ["two PLUS two", "it's two  plus, two!", "twotwo plus two", "fourfour", "a four", "four", None, "", "né", "é", "two plus", "two"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"] // 2, r["item_id"]) for r in decontamination.find_passages(frame(spark, docs), bench).collect()}
+
+    def plain(text):
+        return " ".join("".join(c if c.isalnum() else " " for c in (text or "").lower()).split())
+
+    assert found == {(d, i) for d, t in enumerate(docs) for i, x in enumerate(items) if plain(x) and f" {plain(x)} " in f" {plain(t)} "}
+
+
+def test_domains_may_differ_in_case_only(spark):
+    rows = [(i, f"{k} {k}{k}word " * 20, {"x": "en", "y": "EN"}[k]) for i, k in enumerate("xxxy" * 10)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {(r["doc_id"], r["domain"]) for r in mixing.mix(df).collect()} == {(i, k) for i, _, k in rows}
+
+
+def test_repeated_rows_stay_within_the_total(spark):
+    docs = frame(spark, ["a"] * 100)
+    rates = spark.createDataFrame([(2 * i, [1.0, 1e-4, 0.0, 3.0][i % 4]) for i in range(99)], "doc_id long, rate double")
+    kept = mixing.apply_rates(docs, rates)
+    times = {r["doc_id"] // 2: r["count"] for r in kept.groupBy("doc_id").count().collect()}
+    assert kept.columns == docs.columns and kept.count() <= 100 * (mixing.GROWTH + 1)
+    assert set(times) == {i for i in range(100) if i % 4 != 2 or i == 99}
+    assert times[3] >= 2.5 * times[0] and times[1] == 1
+    even = spark.createDataFrame([(0, 0.5), (2, 1.0)], "doc_id long, rate double")
+    assert mixing.apply_rates(docs.filter("doc_id < 4"), even).count() == 3
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, f"{k} {k}word " * 20, k if i % 2 else None) for i, k in enumerate("aaaaaaaabbbc" * 10)] + [(900, None, "a"), (901, "", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
