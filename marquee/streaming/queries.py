@@ -1,15 +1,14 @@
 """Structured Streaming jobs over the campaign topic.
 
 Every query is checkpointed, so a stop and a restart from the same
-checkpoint neither loses nor repeats a message.  Aggregations that must end
-equal to a batch answer run in ``update`` mode into an ``UpsertSink`` with a
-watermark whose allowed lateness admits every message; state for windows
-older than the watermark is dropped.
+checkpoint neither loses nor repeats a message.  Results whose number of rows grows with the topic are merged
+into a stored table batch by batch (``merge_stream``).  The table is their only memory, so the stream
+keeps no state and no message comes too late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +17,9 @@ from marquee.operators.cleaning import quarantine_reason
 from marquee.schema import RAW_DATA_COLUMNS, TOPIC_SCHEMA, WIRE_VALUE_SCHEMA
 from marquee.sources.csv import stream_csv_writer
 from marquee.sources.parts import PartTable
-from marquee.streaming.sinks import BatchTable, SnapshotSink, UpsertSink, run_available
+from marquee.streaming.sinks import BatchTable, UpsertSink, merge_stream, run_available
 from marquee.streaming.topic import widened_value
 
-# Allowed event-time lateness: late messages trail their neighbours by up to a few days.
-LATENESS = "7 days"
-
 
 def drain_to_csv(stream: DataFrame, landing: str, checkpoint: str):
     """Land the 16 value fields of every message as CSV, from the earliest offset.
@@ -36,18 +32,28 @@ def drain_to_csv(stream: DataFrame, landing: str, checkpoint: str):
                          checkpoint)
 
 
-def windowed_counts(stream: DataFrame, sink_path: str, checkpoint: str, spark: SparkSession,
-                    lateness: str = LATENESS) -> DataFrame:
-    """Hourly messages and clicks per clean channel, by producer time, kept current."""
-    counts = (stream.withWatermark("timestamp", lateness)
-              .groupBy(F.window("timestamp", "1 hour").alias("w"),
-                       normalize_label(F.col("value.Channel_Used")).alias("channel"))
-              .agg(F.count(F.lit(1)).alias("messages"), F.sum("value.Clicks").alias("clicks"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "channel", F.col("messages").cast("bigint"), F.col("clicks").cast("bigint")))
-    sink = UpsertSink(spark, sink_path, ["window_start", "channel"])
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return sink.read()
+def bucket(column: str, buckets: int = 16) -> Column:
+    """The part of a stored table that rows with this id belong to."""
+    return F.pmod(F.hash(column), F.lit(buckets))
+
+
+def windowed_counts(stream: DataFrame, sink_path: str, checkpoint: str, spark: SparkSession) -> DataFrame:
+    """Hourly messages and clicks per clean channel, by producer time, kept current however late a message comes.
+
+    The counts are stored by day, so a batch rewrites the days of its own messages only.
+    """
+    keys = ["window_start", "window_end", "channel"]
+
+    def single(messages: DataFrame) -> DataFrame:
+        return messages.withColumn("w", F.window("timestamp", "1 hour")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            normalize_label(F.col("value.Channel_Used")).alias("channel"),
+            F.lit(1).cast("bigint").alias("messages"), F.col("value.Clicks").cast("bigint").alias("clicks"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("messages").alias("messages"), F.sum("clicks").alias("clicks"))
+
+    return merge_stream(stream, single, merge, F.date_format("window_start", "yyyy-MM-dd"), sink_path, checkpoint, spark)
 
 
 def running_channel_totals(stream: DataFrame, sink_path: str, checkpoint: str,
@@ -68,43 +74,59 @@ def latest_per_campaign(stream: DataFrame, sink_path: str, checkpoint: str,
 
     All messages of a key share a partition, so offset order is arrival order.
     """
-    latest = (stream.groupBy(F.col("key.Campaign_ID").alias("key_id"))
-              .agg(F.max_by(F.struct("value", "offset", "timestamp"), "offset").alias("m"))
-              .select(F.col("m.value.*"), F.col("m.offset").alias("offset"),
-                      F.col("m.timestamp").alias("timestamp"), "key_id"))
-    sink = UpsertSink(spark, sink_path, ["key_id"])
-    run_available(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return sink.read().drop("Campaign_ID").withColumnRenamed("key_id", "Campaign_ID").select(
-        "Campaign_ID", *[c for c in WIRE_VALUE_SCHEMA.fieldNames() if c != "Campaign_ID"],
-        "offset", "timestamp")
+    def single(messages: DataFrame) -> DataFrame:
+        return messages.select(F.col("key.Campaign_ID").alias("id"), "value", "offset", "timestamp")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("value", "offset", "timestamp"), "offset")
+        return rows.groupBy("id").agg(newest.alias("m")).select("id", "m.*")
+
+    latest = merge_stream(stream, single, merge, bucket("id"), sink_path, checkpoint, spark)
+    rest = [F.col(f"value.{c}").alias(c) for c in WIRE_VALUE_SCHEMA.fieldNames() if c != "Campaign_ID"]
+    return latest.select(F.col("id").alias("Campaign_ID"), *rest, "offset", "timestamp")
 
 
 def dedup_retries(stream: DataFrame, sink_path: str, checkpoint: str, spark: SparkSession) -> DataFrame:
     """One row per distinct (key, value) record with its first offset, time and copy count."""
-    fields = WIRE_VALUE_SCHEMA.fieldNames()
-    records = (stream.groupBy(F.col("key.Campaign_ID").alias("key_id"), "value")
-               .agg(F.min_by(F.struct("partition", "offset", "timestamp"), "offset").alias("first"),
-                    F.count(F.lit(1)).cast("bigint").alias("messages"))
-               .select("key_id", *[F.col(f"value.{f}").alias(f) for f in fields],
-                       F.col("first.partition").alias("partition"),
-                       F.col("first.offset").alias("first_offset"),
-                       F.col("first.timestamp").alias("first_timestamp"), "messages"))
-    sink = UpsertSink(spark, sink_path, ["key_id", *fields])
-    run_available(records.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return sink.read().drop("key_id")
+    def single(messages: DataFrame) -> DataFrame:
+        return messages.select(F.col("key.Campaign_ID").alias("id"), "value", "partition", F.col("offset").alias("first_offset"),
+                               F.col("timestamp").alias("first_timestamp"), F.lit(1).cast("bigint").alias("messages"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct("partition", "first_offset", "first_timestamp"), "first_offset")
+        return (rows.groupBy("id", "value").agg(first.alias("first"), F.sum("messages").alias("messages"))
+                .select("id", "value", "first.*", "messages"))
+
+    records = merge_stream(stream, single, merge, bucket("id"), sink_path, checkpoint, spark)
+    return records.select("value.*", "partition", "first_offset", "first_timestamp", "messages")
+
+
+def merge_sessions(sessions: DataFrame, gap: str) -> DataFrame:
+    """Sessions that touch become one; each ends ``gap`` after its last message.
+
+    Two that start in the same ``gap`` of the clock always touch.  Joining these first leaves few rows to compare in
+    order, even for a campaign with very many messages.
+    """
+    totals = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+              F.sum("messages").alias("messages")]
+    near = sessions.groupBy("Campaign_ID", F.window("session_start", gap).alias("w")).agg(*totals).drop("w")
+    order = Window.partitionBy("Campaign_ID").orderBy("session_start")
+    open_until = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("session_start") <= F.col("open_until"), 0).otherwise(1)
+    return (near.withColumn("open_until", open_until).withColumn("starts", starts)
+            .withColumn("nth", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("Campaign_ID", "nth").agg(*totals).drop("nth"))
 
 
 def session_activity(stream: DataFrame, sink_path: str, checkpoint: str, spark: SparkSession,
                      gap: str = "30 minutes") -> DataFrame:
-    """Bursts of messages per campaign, split by gaps longer than ``gap``."""
-    sessions = (stream.groupBy(F.col("key.Campaign_ID").alias("Campaign_ID"),
-                               F.session_window("timestamp", gap).alias("s"))
-                .agg(F.count(F.lit(1)).cast("bigint").alias("messages"))
-                .select("Campaign_ID", F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), "messages"))
-    sink = SnapshotSink(spark, sink_path)
-    run_available(sessions.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
-    return sink.read()
+    """Bursts of messages per campaign, split by gaps longer than ``gap``; a late message can join two of them."""
+    def single(messages: DataFrame) -> DataFrame:
+        return messages.select(F.col("key.Campaign_ID").alias("Campaign_ID"), F.col("timestamp").alias("session_start"),
+                               (F.col("timestamp") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+                               F.lit(1).cast("bigint").alias("messages"))
+
+    return merge_stream(stream, single, lambda rows: merge_sessions(rows, gap), bucket("Campaign_ID"), sink_path, checkpoint, spark)
 
 
 LATE_SCHEMA = "partition int, offset bigint, Campaign_ID bigint, timestamp timestamp, lag_seconds bigint"
@@ -193,7 +215,7 @@ def correction_alerts(stream: DataFrame, sink_path: str, checkpoint: str, spark:
     stores its alerts and then the messages; one that is replayed does only what it has not stored yet.
     """
     alerts = BatchTable(spark, sink_path, "alerts")
-    last = PartTable(spark, f"{sink_path}/last", SEEN_SCHEMA, F.pmod(F.hash("id"), F.lit(buckets)))
+    last = PartTable(spark, f"{sink_path}/last", SEEN_SCHEMA, bucket("id", buckets))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in last.runs:

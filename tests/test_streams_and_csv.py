@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from marquee.session import run_dir
-from marquee.sources import csv
+from marquee.sources import csv, tables
 from marquee.streaming import queries, sinks, topic
 
 
@@ -37,3 +39,26 @@ def test_csv_keeps_every_text(spark):
     csv.write_csv(rows, path)
     assert dict(map(tuple, csv.read_csv(spark, path, rows.schema).collect())) == dict(enumerate(values))
     assert spark.read.text(path).count() == len(values) + spark.read.text(path).filter(F.col("value") == "i,t").count()
+
+
+def test_results_are_the_same_over_batches_and_restarts(spark, small_dir):
+    messages = tables.campaign_messages(spark, small_dir)
+    jobs = [queries.windowed_counts, queries.latest_per_campaign, queries.dedup_retries, queries.session_activity]
+    folder = run_dir(spark, "merged")
+    # The second half comes first, so every message after it is late.
+    for half in ("offset % 2 = 1", "offset % 2 = 0"):
+        messages.filter(half).orderBy(F.desc("timestamp")).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        parts = [job(topic.stream_topic(spark, f"{folder}/topic"), f"{folder}/{i}", f"{folder}/state{i}", spark) for i, job in enumerate(jobs)]
+    for i, (job, part) in enumerate(zip(jobs, parts)):
+        whole = job(topic.stream_table(spark, small_dir), f"{folder}/whole{i}", f"{folder}/whole-state{i}", spark)
+        assert sorted(map(repr, part.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_a_late_message_joins_two_sessions(spark):
+    def session(start, end, n):
+        return (1, datetime(2024, 1, 1, 0, start), datetime(2024, 1, 1, 0, end), n)
+
+    rows = [session(0, 20, 2), session(21, 40, 1), session(15, 25, 1), session(41, 51, 1)]
+    frame = spark.createDataFrame(rows, "Campaign_ID long, session_start timestamp, session_end timestamp, messages long")
+    got = sorted(map(tuple, queries.merge_sessions(frame, "10 minutes").collect()))
+    assert got == [session(0, 40, 4), session(41, 51, 1)]
