@@ -92,8 +92,8 @@ def kmeans_segments(clean: DataFrame, k: int = 5, seed: int = 7, max_rounds: int
     return out
 
 
-def propensity_pipeline() -> Pipeline:
-    """Indexing, encoding, imputation, scaling and a logistic regression."""
+def propensity_pipeline(penalty: float = 0.0) -> Pipeline:
+    """Indexing, encoding, imputation, scaling and a logistic regression; a ``penalty`` tames the effects of rare values."""
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     imputed = [f"{c}_imp" for c in NUMERIC]
@@ -107,7 +107,7 @@ def propensity_pipeline() -> Pipeline:
                         outputCol="numeric", handleInvalid="keep"),
         StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True),
         VectorAssembler(inputCols=encoded + ["numeric_scaled"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=200,
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=penalty, maxIter=200,
                            tol=1e-8),
     ])
 
@@ -205,7 +205,7 @@ def score_before_call(contacts: DataFrame, folder: str, folds: int = FOLDS) -> D
         known = clients.filter((F.col("part") != i) & F.col("y").isNotNull())
         if known.isEmpty():
             raise ValueError(f"no labelled clients outside part {i} of {folds}")
-        model = propensity_pipeline().fit(known)
+        model = propensity_pipeline(penalty=0.001).fit(known)
         model.write().save(f"{folder}/models/{i}")
         scored.append(model.transform(clients.filter(F.col("part") == i))
                       .select("client_id", "y", vector_to_array("probability")[1].alias("score")))
