@@ -106,7 +106,7 @@ def test_edited_texts_and_neighbours(spark):
 def test_languages_and_texts_without_letters(spark):
     rng = random.Random(1)
     sounds = {"aa": ["ka", "ro", "mi", "ta"], "bb": ["sch", "ung", "ein", "er"]}
-    make = lambda s: " ".join("".join(rng.choices(s, k=3)) for _ in range(40))
+    make = lambda s: " ".join("".join(rng.choices(s, k=3)) for _ in range(40))
     rows = [(i, make(sounds[k]), k) for i, k in enumerate(["aa", "bb"] * 20)] + [(99, None, "aa"), (98, "12 !", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     profiles = language.learn_profiles(df.filter("doc_id < 20"))
@@ -121,7 +121,7 @@ def test_languages_and_texts_without_letters(spark):
 def test_toxicity_learns_word_beginnings(spark):
     rng = random.Random(2)
     # Made-up insults: words that begin with "zorg" stand in toxic texts only.
-    text = lambda bad: " ".join(rng.choice(["lamp", "river", "stone", "cloud"]) + "abcd"[rng.randrange(4)] for _ in range(30)) + (
+    text = lambda bad: " ".join(rng.choice(["lamp", "river", "stone", "cloud"]) + "abcd"[rng.randrange(4)] for _ in range(30)) + (
         " zorg" + "abcd"[rng.randrange(4)] + " zorgon" if bad else "")
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(900, None, 1), (901, "", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -133,9 +133,9 @@ def test_toxicity_learns_word_beginnings(spark):
 
 def test_edited_benchmark_passages_are_found(spark):
     rng = random.Random(4)
-    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
     items = [" ".join(word() for _ in range(30)) for _ in range(8)]
-    filler = lambda: " ".join(word() for _ in range(50))
+    filler = lambda: " ".join(word() for _ in range(50))
     edited = items[1][:100] + "X" + items[1][101:]
     docs = [f"{filler()} {items[0]} {filler()}", f"{filler()} {edited.upper()}", filler(), None, "", f"{items[2][:90]} {filler()}"]
     bench = spark.createDataFrame([*enumerate(items), (50, None), (51, "short")], "item_id long, text string")
@@ -148,9 +148,9 @@ def test_edited_benchmark_passages_are_found(spark):
 
 def test_every_excerpt_of_a_segment_is_found(spark):
     rng = random.Random(6)
-    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
     item = " ".join(word() for _ in range(40))
-    filler = lambda: " ".join(word() for _ in range(20))
+    filler = lambda: " ".join(word() for _ in range(20))
     docs = [f"{filler()}x{item[at:at + decontamination.SEGMENT]}x{filler()}" for at in range(0, len(item) - decontamination.SEGMENT, 7)]
     far = [f"{filler()} {item[at:at + 40]} {filler()}" for at in range(0, 60, 7)]
     bench = spark.createDataFrame([(None, item)], "item_id long, text string")

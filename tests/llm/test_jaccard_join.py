@@ -29,7 +29,7 @@ def brute(rows):
 def corpus(groups: int, size: int) -> list[tuple[int, str | None]]:
     """Made-up texts in groups of near copies that differ in up to six words, all with one shared passage."""
     rng = random.Random(5)
-    word = lambda: "".join(rng.choices("abcdefgh", k=4))
+    word = lambda: "".join(rng.choices("abcdefgh", k=4))
     passage = [word() for _ in range(30)]
     rows = []
     for g in range(groups):

@@ -50,7 +50,7 @@ def corpus(seed: int) -> list[tuple[int, str | None]]:
     """Made-up texts that share passages of all lengths around the limits."""
     rng = random.Random(seed)
     vocab = ["a", "of", "é", "wörd", "x" * 40] + ["".join(rng.choices("abcde", k=rng.randint(1, 9))) for _ in range(60)]
-    words = lambda n: " ".join(rng.choice(vocab) for _ in range(n))
+    words = lambda n: " ".join(rng.choice(vocab) for _ in range(n))
     shared = [words(n) for n in (8, 20, 34, 35, 36, 50, 56, 90)]
     rows = [(i * 3, rng.choice([" ", "\n", "\t "]).join([words(rng.randint(0, 40)), rng.choice(shared), words(rng.randint(0, 9)),
                                                      rng.choice(shared)])) for i in range(60)]
