@@ -28,6 +28,7 @@ from marquee.session import run_dir
 LONGEST = 4                # words in a phrase
 SHARD_BYTES = 8 << 20      # text in a shard; a longer text makes a shard of its own
 HELD_BYTES = 64 << 20      # text of unfinished shards that a task holds at once
+SENT_PHRASES = 1 << 19     # phrases, about, that a task hands over at once
 BUCKET_WORDS = 1 << 20     # words of the corpus for which there is one bucket of hashes
 SHARD = "shard bigint, lang string, words bigint, vocabulary binary, n bigint, transform binary"
 # What ends a piece becomes a line feed, a tab becomes a space, A to Z lower case.
@@ -50,7 +51,7 @@ def sort_suffixes(ids: np.ndarray, depth: int) -> np.ndarray:
 
 def index_shard(folded: bytes) -> tuple[list[bytes], np.ndarray]:
     """Vocabulary and Burrows-Wheeler transform of a folded text; id 0 stands between pieces, id i for word i - 1."""
-    words = pa.array(folded.replace(b"\n", b" \n ").split(b" "), pa.binary()).dictionary_encode()
+    words = pc.split_pattern(pa.array([folded.replace(b"\n", b" \n ")], pa.large_binary()), " ").flatten().dictionary_encode()
     vocabulary, ids = words.dictionary.to_pylist(), words.indices.to_numpy()
     new, kept = np.zeros(len(vocabulary), np.int32), []
     for i, word in enumerate(vocabulary):
@@ -83,22 +84,23 @@ def extend(transform: np.ndarray, word_hashes: np.ndarray) -> Iterator[Phrases]:
     ``word_hashes`` has one hash for each id.  Row i of the index is the suffix that follows word ``transform[i]``.
     """
     size = len(transform)
-    leads = np.empty(size, np.int64)  # where the suffix stands that has one word more to the left
+    leads = np.empty(size, np.int32)  # where the suffix stands that has one word more to the left
     leads[np.argsort(transform, kind="stable")] = np.arange(size)
-    first = np.repeat(np.arange(len(word_hashes)), np.bincount(transform, minlength=len(word_hashes)))
+    first = np.repeat(np.arange(len(word_hashes), dtype=np.int32), np.bincount(transform, minlength=len(word_hashes)))
     label = first - 1  # the interval that each row lies in; none for suffixes that start between pieces
-    yield Phrases(np.arange(1, len(word_hashes)), np.zeros(0, np.int64), np.bincount(transform, minlength=len(word_hashes))[1:], word_hashes[1:])
+    yield Phrases(np.arange(1, len(word_hashes)), np.zeros(0, np.int32), np.bincount(transform, minlength=len(word_hashes))[1:].astype(np.int32),
+                  word_hashes[1:])
     hashes = word_hashes[1:]
     for _ in range(LONGEST - 1):
         inside = (label >= 0) & (transform > 0)
-        rest = np.full(size, -1, np.int64)
+        rest = np.full(size, -1, np.int32)
         rest[leads[inside]] = label[inside]
         begins = rest >= 0
         begins[1:] &= (rest[1:] != rest[:-1]) | (first[1:] != first[:-1])
-        label = np.where(rest >= 0, np.cumsum(begins) - 1, -1)
+        label = np.where(rest >= 0, np.cumsum(begins, dtype=np.int32) - 1, -1)
         at = np.flatnonzero(begins)
         hashes = texts.mix64(word_hashes[first[at]] * texts.MIX + hashes[rest[at]])
-        yield Phrases(first[at], rest[at], np.bincount(label[label >= 0], minlength=len(at)), hashes)
+        yield Phrases(first[at], rest[at], np.bincount(label[label >= 0], minlength=len(at)).astype(np.int32), hashes)
 
 
 def store_shards(docs: DataFrame) -> DataFrame:
@@ -138,15 +140,16 @@ def store_shards(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.schema(SHARD).parquet(path)
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[bytes], list[Phrases]]]:
-    """Each stored shard with its vocabulary and phrases."""
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[bytes], Iterator[Phrases]]]:
+    """Each stored shard with its vocabulary and its phrases, which are found length by length as they are asked for."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
             words = row["vocabulary"].split(b"\n") if row["vocabulary"] else []
             transform = np.frombuffer(pa.decompress(row["transform"], 4 * row["n"], "zstd"), np.int32)
             key = row["lang"].encode()[:64]
             digests = b"".join([hashlib.blake2b(w, digest_size=8, key=key).digest() for w in [b"", *words]])
-            yield row, words, list(extend(transform, np.frombuffer(digests, np.uint64)))
+            yield row, words, extend(transform, np.frombuffer(digests, np.uint64))
 
 
 def _by_byte(values: np.ndarray, a: int, b: int) -> bytes:
@@ -167,20 +170,25 @@ def frequent_phrases(shards: DataFrame, minimum: int) -> DataFrame:
     """
     spark = shards.sparkSession
     buckets = 1 + (shards.agg(F.sum("words")).first()[0] or 0) // BUCKET_WORDS
+    starts = np.array([-(-(b << 32) // buckets) << 32 for b in range(buckets)], np.uint64)  # lowest hash of each bucket
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, phrases in _opened(batches):
-            hashes = np.concatenate([p.hashes for p in phrases])
+            # Only hashes and counts are kept of each length.
+            hashes, counts = map(np.concatenate, zip(*((p.hashes, p.count) for p in phrases)))
             order = np.argsort(hashes, kind="stable")
-            hashes, counts = hashes[order], np.concatenate([p.count for p in phrases])[order].astype(np.uint32)
+            hashes, counts = hashes[order], counts[order].astype(np.uint32)
+            del order
             # Buckets are ranges of the hash, so the sorted hashes of one lie side by side.
-            bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            spans = list(zip(cuts, [*cuts[1:], len(hashes)]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[cuts]), pa.array([row["shard"]] * len(cuts), pa.int64()),
-                 pa.array([_by_byte(hashes, a, b) for a, b in spans], pa.binary()),
-                 pa.array([_by_byte(counts, a, b) for a, b in spans], pa.binary())], ["bucket", "shard", "hashes", "counts"])
+            cuts = np.searchsorted(hashes, starts)
+            filled = np.flatnonzero(np.diff(cuts, append=len(hashes)))
+            spans = list(zip(filled, cuts[filled], [*cuts[filled][1:], len(hashes)]))
+            step = 1 + len(spans) * SENT_PHRASES // max(1, len(hashes))
+            for some in (spans[i:i + step] for i in range(0, len(spans), step)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k for k, _, _ in some], pa.int64()), pa.array([row["shard"]] * len(some), pa.int64()),
+                     pa.array([_by_byte(hashes, a, b) for _, a, b in some], pa.binary()),
+                     pa.array([_by_byte(counts, a, b) for _, a, b in some], pa.binary())], ["bucket", "shard", "hashes", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         numbers = table.column("bucket").to_numpy() + table.column("shard").to_numpy() * (1 << 20)
@@ -198,11 +206,12 @@ def frequent_phrases(shards: DataFrame, minimum: int) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, phrases in _opened(batches):
-            hashes = np.concatenate([p.hashes for p in phrases])
+            phrases = list(phrases)
+            order = np.argsort(np.concatenate([p.hashes for p in phrases]), kind="stable")
             answers = sorted(row["answers"] or [], key=lambda a: a["bucket"])
             named = np.concatenate([np.unpackbits(np.frombuffer(a["named"], np.uint8), count=a["n"]) for a in answers] or [np.zeros(0, bool)])
-            told = np.zeros(len(hashes), np.int64)
-            told[np.argsort(hashes, kind="stable")[named > 0]] = np.frombuffer(b"".join([a["totals"] for a in answers]), np.int64)
+            told = np.zeros(len(order), np.int64)
+            told[order[named > 0]] = np.frombuffer(b"".join([a["totals"] for a in answers]), np.int64)
             words, begin = pa.array([b"", *words], pa.binary()).cast(pa.string()), 0
             for size, found in enumerate(phrases, 1):
                 total = told[begin:begin + len(found.count)]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from marquee.llm import phrases
@@ -56,3 +58,15 @@ def test_tables_without_phrases(spark):
     docs = spark.createDataFrame([("en", None), (None, "one two three")], "lang string, text string")
     assert phrases.collocations(docs).collect() == []
     assert phrases.collocations(docs.limit(0)).collect() == []
+
+
+def test_an_index_is_searched_in_little_memory():
+    """Phrases of one length are dropped before the next, so they take less than 100 bytes a word."""
+    ids = np.random.default_rng(3).integers(0, 5000, 300_000).astype(np.int32)
+    transform = ids[phrases.sort_suffixes(ids, phrases.LONGEST) - 1]
+    hashes = np.arange(1, 5001, dtype=np.uint64)
+    tracemalloc.start()
+    found = sum(int(p.count.sum()) for p in phrases.extend(transform, hashes))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 4 * 299_000 and most < 100 * len(ids)
