@@ -15,7 +15,7 @@ from marquee.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts without a letter, in which no language can be identified."""
+    """Identify the language of every text and drop those without a letter, which have none."""
     return language.keep_identified(docs, language.learn_profiles(docs))
 
 

@@ -141,9 +141,10 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
 
 
 def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE) -> DataFrame:
-    """The rows of ``docs``, all columns included, whose text has a letter; a null ``lang`` becomes the predicted one.
+    """The rows of ``docs`` whose text has a letter, all columns included, with the language of each text as ``lang``.
 
-    If no language was learned, null ones stay.
+    Every text is identified, also where ``lang`` was given, as given ones may be wrong.  If no language was
+    learned, they stay as they are.
     """
     model = Profiles(profiles, size)
     at, lang = docs.columns.index("text"), docs.columns.index("lang")
@@ -153,7 +154,7 @@ def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], size: int =
             contents, given = batch.column(at).to_pylist(), batch.column(lang).to_pylist()
             known = [any(map(str.isalpha, t or "")) for t in contents]
             if model.names:
-                given = [model.predict(t)[0] if k and g is None else g for t, k, g in zip(contents, known, given)]
+                given = [model.predict(t)[0] if k else g for t, k, g in zip(contents, known, given)]
             filled = batch.set_column(lang, batch.schema.field(lang), pa.array(given, batch.schema.field(lang).type))
             yield filled.filter(pa.array(known, pa.bool_()))
 

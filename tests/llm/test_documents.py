@@ -115,6 +115,8 @@ def test_languages_and_texts_without_letters(spark):
     kept = language.keep_identified(df.withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.col("lang"))), profiles).collect()
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(i, k) for i, _, k in rows[:40]]
     assert language.keep_identified(df, {}).count() == 40
+    mislabelled = language.keep_identified(df.withColumn("lang", F.lit("xx")), profiles).collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in mislabelled) == [(i, k) for i, _, k in rows[:40]]
     assert {r["lang_pred"] for r in language.identify(df, {}).collect()} == {"und"}
 
 
