@@ -85,7 +85,9 @@ def _taken_in(spark: SparkSession, base_dir: str, table: type[D.DeliveredTable],
     table(spark, folder, buckets).load_backlog(raw, SINGLE_DELIVERIES)
     while table(spark, folder, buckets).run(raw, DELIVERIES_PER_START):
         pass
-    return table(spark, folder, buckets).result()
+    stored = table(spark, folder, buckets)
+    stored.merge()
+    return stored.result()
 
 
 def incremental_clean_by_delivery_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,14 +79,27 @@ RAW_SCHEMA = T.StructType([*RAW_CSV_SCHEMA.fields, T.StructField(DELIVERY, T.Str
 
 
 BACKLOG = "all up to "  # names the run that took in every delivery up to the one that follows
+MERGED = "merged after "  # names a run that took in nothing new, with the one before it
+MOST_FOLDERS = 16  # folders of a bucket before what was added is merged
+FEW_CAMPAIGNS = 2_000_000  # ids that every task may hold
+
+
+def rows_of_campaigns(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose campaign is among ``ids``, a single column that both have; if these are few, no row is moved."""
+    name, = ids.columns
+    ids = ids.distinct().withColumnRenamed(name, "_wanted")
+    if ids.count() <= FEW_CAMPAIGNS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, F.col(name).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 class DeliveredTable:
     """A stored table that takes in deliveries in the order in which they landed, each in a run of its own.
 
-    Rows are stored in ``buckets`` of campaign ids, and a run rewrites only the buckets of its own
-    campaigns.  A run and its delivery's name are committed together, so a stopped one leaves
-    nothing behind, and repeating it applies nothing twice.
+    Rows are stored in ``buckets`` of campaign ids.  A run adds the rows that its delivery brings or changes and leaves
+    all others alone, so it costs as much as the delivery, not as the table.  From time to time and at the end
+    ``merge`` replaces rows by their changed ones.  A run and its delivery's name are committed
+    together, so a stopped one leaves nothing behind, and repeating it applies nothing twice.
     """
 
     schema: T.StructType
@@ -96,20 +109,33 @@ class DeliveredTable:
         self.buckets = buckets
         self.table = PartTable(spark, root, self.schema, F.pmod(F.hash(self.id_column), F.lit(buckets)))
 
-    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """The touched buckets, now ``stored``, after the delivery of ``rows``."""
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """What the delivery of ``rows`` adds to the table, changed rows included."""
         raise NotImplementedError
 
-    def together(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """Both sets of rows; those of a single bucket, which one task can hold, need no shuffle."""
-        rows = stored.unionByName(rows)
-        return rows.coalesce(1) if self.buckets == 1 else rows
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """The last state of ``rows``, of which some were stored again when they changed."""
+        raise NotImplementedError
+
+    def by_campaign(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with those of a campaign in one task; a single bucket, which one task can hold, needs no shuffle."""
+        return rows.coalesce(1) if self.buckets == 1 else rows.repartition(self.id_column)
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the campaigns in the delivery ``rows``."""
+        if not self.table.folders:
+            return self.table.read()
+        return rows_of_campaigns(self.table.read(), rows.select(F.col("Campaign_ID").cast("bigint").alias(self.id_column)))
 
     def apply(self, name: str, rows: DataFrame) -> None:
         """Take in ``rows`` as the run ``name``."""
-        ids = rows.select(F.col("Campaign_ID").cast("bigint").alias(self.id_column))
-        parts = self.table.parts_of(ids) if self.buckets > 1 else ["0"]
-        self.table.replace(name, self.merged(self.table.read(parts), rows), parts)
+        self.table.append(name, self.changes(rows))
+
+    def merge(self, most: int = 1) -> None:
+        """Store the buckets that consist of more than ``most`` folders anew, each row in its last state only."""
+        parts = [part for part, folders in self.table.folders.items() if len(folders) > most]
+        if parts:
+            self.table.replace(MERGED + self.table.runs[-1], self.newest(self.table.read(parts)), parts)
 
     def pending(self, raw: DataFrame) -> list[str]:
         """Deliveries of ``raw`` that are not applied yet, in the order in which they landed."""
@@ -133,10 +159,13 @@ class DeliveredTable:
         todo = self.pending(raw)[:most]
         for name in todo:
             self.apply(name, raw.filter(F.col(DELIVERY) == name))
+            self.merge(MOST_FOLDERS)
         return len(todo)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        """The table after all runs so far."""
+        rows = self.table.read()
+        return self.newest(rows) if any(len(folders) > 1 for folders in self.table.folders.values()) else rows
 
 
 class IncrementalCleaner(DeliveredTable):
@@ -144,8 +173,15 @@ class IncrementalCleaner(DeliveredTable):
 
     schema, id_column = CLEAN_SCHEMA, "campaign_id"
 
-    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return self.together(stored, cleaning.clean_rows(rows)).dropDuplicates(CLEAN_COLUMNS)
+    def changes(self, rows: DataFrame) -> DataFrame:
+        new = self.by_campaign(cleaning.clean_rows(rows)).dropDuplicates(CLEAN_COLUMNS)
+        return new.subtract(self.by_campaign(self.stored(rows))) if self.table.folders else new
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def merge(self, most: int = 1) -> None:
+        """Clean rows never change, so there is nothing to merge."""
 
 
 def latest_per_campaign(rows: DataFrame) -> DataFrame:
@@ -160,8 +196,11 @@ class CurrentTable(DeliveredTable):
 
     schema, id_column = RAW_SCHEMA, "Campaign_ID"
 
-    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return latest_per_campaign(self.together(stored, rows.select(*RAW_COLUMNS)))
+    def changes(self, rows: DataFrame) -> DataFrame:
+        return self.newest(rows.select(*RAW_COLUMNS))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_campaign(self.by_campaign(rows))
 
 
 # --- versioned history -------------------------------------------------------------------------
@@ -207,13 +246,21 @@ def history_versions(raw: DataFrame) -> DataFrame:
 class History(DeliveredTable):
     """Every version of each campaign with the span in which it was the delivered one.
 
-    A delivery closes current versions or lets them go on; closed ones are carried over.
+    A delivery closes current versions or lets them go on; closed ones stay as they are.
     """
 
     schema, id_column = HISTORY_SCHEMA, "Campaign_ID"
 
-    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        seed = stored.filter("is_current").select(*RAW_DATA_COLUMNS, F.col("valid_from").alias("landed_at"),
-                                                  F.lit(True).alias("_seed"), F.col("version").alias("base_version"))
-        incoming = rows.select(*RAW_DATA_COLUMNS, "landed_at", F.lit(False).alias("_seed"), F.lit(None).cast("int").alias("base_version"))
-        return stored.filter("NOT is_current").unionByName(_versions(self.together(seed, incoming)))
+    def changes(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*RAW_DATA_COLUMNS, "landed_at", F.lit(False).alias("_seed"), F.lit(None).cast("int").alias("base_version"))
+        if self.table.folders:
+            seed = self.newest(self.stored(rows)).filter("is_current")
+            rows = rows.unionByName(seed.select(*RAW_DATA_COLUMNS, F.col("valid_from").alias("landed_at"),
+                                                F.lit(True).alias("_seed"), F.col("version").alias("base_version")))
+        return _versions(self.by_campaign(rows))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        # A version is stored again when it is closed, or when an equal record turns up that landed earlier.
+        last = F.struct(~F.col("is_current"), -F.unix_micros("valid_from"))
+        return (self.by_campaign(rows).groupBy("Campaign_ID", "version")
+                .agg(F.max_by(F.struct(*HISTORY_COLUMNS), last).alias("r")).select("r.*"))

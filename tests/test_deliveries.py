@@ -98,6 +98,17 @@ def test_a_run_rewrites_only_the_buckets_it_touches(spark, some):
     assert sum(table.table.folders[k] != before.get(k) for k in table.table.folders) == 1
 
 
+@pytest.mark.parametrize("job", [D.History])
+def test_a_delivery_leaves_stored_rows_where_they_are(spark, some, job):
+    raw = tables.campaign_raw(spark, some)
+    table = job(spark, run_dir(spark, "added"), 2)
+    table.run(raw, 2)
+    before = dict(table.table.folders)
+    table.run(raw, 1)
+    assert before and all(table.table.folders[part][:len(folders)] == folders for part, folders in before.items())
+    assert table.table.folders != before
+
+
 @pytest.mark.parametrize("name, job", [("campaign_upsert_latest", D.CurrentTable), ("campaign_history_versions", D.History),
                                        ("incremental_clean_by_delivery", D.IncrementalCleaner)])
 def test_queries_take_in_every_delivery(spark, some, name, job, monkeypatch):
