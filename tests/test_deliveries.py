@@ -98,7 +98,7 @@ def test_a_run_rewrites_only_the_buckets_it_touches(spark, some):
     assert sum(table.table.folders[k] != before.get(k) for k in table.table.folders) == 1
 
 
-@pytest.mark.parametrize("job", [D.History, D.CurrentTable])
+@pytest.mark.parametrize("job", [D.History, D.CurrentTable, D.IncrementalCleaner])
 def test_a_delivery_leaves_stored_rows_where_they_are(spark, some, job):
     raw = tables.campaign_raw(spark, some)
     table = job(spark, run_dir(spark, "added"), 2)
