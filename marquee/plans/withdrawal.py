@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.codebooks import CODE_BOOKS
 from marquee.operators import cleaning, star
-from marquee.plans.deliveries import DELIVERY, RAW_COLUMNS, RAW_SCHEMA
+from marquee.plans.deliveries import DELIVERY, RAW_COLUMNS, RAW_SCHEMA, rows_of_campaigns
 from marquee.schema import CLEAN_SCHEMA
 from marquee.sources.parts import PartTable
 from marquee.sources.store import TableStore
@@ -43,12 +43,11 @@ class DeliveredWarehouse:
         for name, book in CODE_BOOKS.items():
             self.dimensions.write(name, star.dimension_of_labels(labels, book))
 
-    def only_from(self, delivery: str) -> DataFrame:
-        """Clean rows that ``delivery`` brought and no other one did."""
-        raw = self.raw.read()
-        own = raw.filter(F.col(DELIVERY) == delivery)
+    def only_from(self, delivery: str, landed: list[str]) -> DataFrame:
+        """Clean rows that ``delivery``, which lies in the months ``landed``, brought and no other one did."""
+        own = self.raw.read(landed).filter(F.col(DELIVERY) == delivery)
         # Rows that clean to the same row have the same campaign id, so few others need to be cleaned.
-        others = raw.filter(F.col(DELIVERY) != delivery).join(own.select("Campaign_ID").distinct(), "Campaign_ID", "left_semi")
+        others = rows_of_campaigns(self.raw.read().filter(F.col(DELIVERY) != delivery), own.select("Campaign_ID"))
         return cleaning.clean_rows(own).subtract(cleaning.clean_rows(others))
 
     def withdraw(self, delivery: str) -> None:
@@ -56,7 +55,7 @@ class DeliveredWarehouse:
         landed = self.raw.parts_of(self.raw.read().filter(F.col(DELIVERY) == delivery))
         if not landed:
             return
-        gone = self.only_from(delivery)
+        gone = self.only_from(delivery, landed)
         months = self.clean.parts_of(gone)
         if months:
             self.clean.replace(f"withdraw {delivery}", self.clean.read(months).subtract(gone), months)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.codebooks import CODE_BOOKS
 from marquee.operators import cleaning, star
+from marquee.plans.deliveries import RAW_SCHEMA
 from marquee.plans.withdrawal import DeliveredWarehouse
 from marquee.session import run_dir
 
@@ -33,8 +34,6 @@ def check(warehouse, raw):
 
 
 def test_a_withdrawal_equals_a_rebuild_without_the_delivery(spark, monkeypatch):
-    from marquee.plans.deliveries import RAW_SCHEMA
-
     days = {"a": "2024-03-04", "b": "2024-03-11", "c": "2024-04-01"}
     raw = spark.createDataFrame(ROWS, [*RAW_SCHEMA.names[:-1]]).withColumn(
         "landed_at", F.to_timestamp(F.element_at(F.create_map(*[F.lit(x) for kv in days.items() for x in kv]), F.col("source_file"))))
@@ -61,3 +60,17 @@ def test_a_withdrawal_equals_a_rebuild_without_the_delivery(spark, monkeypatch):
     after.withdraw("a")  # touches one month only
     assert {m for m, f in after.clean.folders.items() if folders[m] != f} == {"2024-03"}
     check(after, raw.filter("source_file = 'c'"))
+
+
+def test_other_deliveries_are_searched_where_they_are_stored(spark):
+    warehouse = DeliveredWarehouse(spark, run_dir(spark, "search"))
+    raw = spark.createDataFrame(ROWS, [*RAW_SCHEMA.names[:-1]]).withColumn("landed_at", F.lit("2024-03-04").cast("timestamp"))
+    warehouse.load(raw.select([F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields]))
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to send
+    try:
+        gone = warehouse.only_from("b", ["2024-03"])
+        assert "BroadcastHashJoin" in gone._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["campaign_id"] for r in gone.collect()) == [2, 3, 4]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
