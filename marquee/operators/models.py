@@ -6,6 +6,8 @@ five centroids of three numbers, a logistic model's coefficients, or the counts
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +23,8 @@ from marquee.operators.bank import CATEGORICAL, NUMERIC, model_frame
 SEGMENT_FEATURES = ["conversion_rate", "roi", "engagement_score"]
 # Labels of a wide outcome row that may drive its results.
 DRIVERS = ["campaign_type_name", "company_name", "audience_type", "channel_type", "language_type", "customer_segment_type"]
+# Standard deviations by which a centroid may still move in the last round.
+SETTLED = 1e-7
 # Parts that clients are dealt into; each part is scored by a model of the others.
 FOLDS = 3
 
@@ -53,37 +57,29 @@ def kmeans_segments(clean: DataFrame, k: int = 5, seed: int = 7, max_rounds: int
     """Cluster clean rows into ``k`` segments of standardised features; a Lloyd fixed point.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then run as plain
-    DataFrame aggregates until the assignment stops changing, so every
-    centroid is exactly the mean of its rows and every row is nearest its own
-    centroid.  Each round is one pass: assign under the current centroids,
-    average per cluster, and count rows whose cluster moved.
+    DataFrame aggregates until no centroid moves by more than ``SETTLED``.  Every
+    centroid is exactly the mean of its rows, and no other one is nearer to a row than
+    its own by more than twice that.  Each round is one pass over the features, which are
+    computed once: assign under the current centroids and average per cluster.
     """
-    z = _standardised(clean, features)
+    z = _standardised(clean.select("campaign_id", *features).persist(), features)
     zcols = [f"z_{f}" for f in features]
     vectors = VectorAssembler(inputCols=zcols, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(vectors)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    z = z.persist()
-    previous = None
     for _ in range(max_rounds):
-        assigned = z.withColumn("cluster", _nearest(_distances(centroids, features)))
-        moved = F.lit(-1)
-        if previous is not None:
-            assigned = assigned.withColumn("prev_cluster", _nearest(_distances(previous, features)))
-            moved = F.count_if(F.col("cluster") != F.col("prev_cluster"))
-        stats = (assigned.groupBy("cluster")
-                 .agg(*[F.avg(c).alias(c) for c in zcols], moved.alias("moved"))
+        stats = (z.groupBy(_nearest(_distances(centroids, features)).alias("cluster"))
+                 .agg(*[F.avg(c).alias(c) for c in zcols])
                  .collect())
-        changed = sum(row["moved"] for row in stats)
         new = [list(c) for c in centroids]
         for row in stats:
             new[row["cluster"]] = [float(row[c]) for c in zcols]
         previous, centroids = centroids, new
-        if changed == 0 and len(stats) == k:
+        if len(stats) == k and max(map(math.dist, previous, centroids)) <= SETTLED:
             break
     else:
         raise RuntimeError(f"no stable assignment to {k} non-empty segments after {max_rounds} rounds")
-    result = z.withColumn("cluster", _nearest(_distances(centroids, features)))
+    result = z.withColumn("cluster", _nearest(_distances(previous, features)))  # the rows that the centroids are means of
     dist = _distances(centroids, features)
     own = None
     for i, d in enumerate(dist):

@@ -86,6 +86,19 @@ def test_kmeans_is_a_fixed_point(spark):
     assert (own <= dist.min(axis=1) + 1e-6).all()
 
 
+def test_kmeans_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id AS campaign_id", "id % 5 / 10 AS conversion_rate", "id % 7 / 7 AS roi", "cast(id % 10 AS int) AS engagement_score")
+    clean = rows.mapInPandas(count, "campaign_id long, conversion_rate double, roi double, engagement_score int")
+    assert models.kmeans_segments(clean, k=5).count() == 1000 and seen.value == 1000
+
+
 def test_kmeans_covers_every_clean_row(spark):
     got = analysis.campaign_kmeans_segments_job(spark, MID)
     assert got.count() == warehouse.clean(spark, MID).count()
