@@ -81,6 +81,7 @@ RAW_SCHEMA = T.StructType([*RAW_CSV_SCHEMA.fields, T.StructField(DELIVERY, T.Str
 BACKLOG = "all up to "  # names the run that took in every delivery up to the one that follows
 MERGED = "merged after "  # names a run that took in nothing new, with the one before it
 MOST_FOLDERS = 16  # folders of a bucket before what was added is merged
+TASKS_PER_BUCKET = 4  # tasks that sort the rows of a bucket when all of them are moved
 FEW_CAMPAIGNS = 2_000_000  # ids that every task may hold
 
 
@@ -96,7 +97,7 @@ def rows_of_campaigns(rows: DataFrame, ids: DataFrame) -> DataFrame:
 class DeliveredTable:
     """A stored table that takes in deliveries in the order in which they landed, each in a run of its own.
 
-    Rows are stored in ``buckets`` of campaign ids.  A run adds the rows that its delivery brings or changes and leaves
+    Rows are stored in ``buckets`` of campaign ids, best of about a million rows.  A run adds the rows that its delivery brings or changes and leaves
     all others alone, so it costs as much as the delivery, not as the table.  From time to time and at the end
     ``merge`` replaces rows by their changed ones.  A run and its delivery's name are committed
     together, so a stopped one leaves nothing behind, and repeating it applies nothing twice.
@@ -114,12 +115,18 @@ class DeliveredTable:
         raise NotImplementedError
 
     def newest(self, rows: DataFrame) -> DataFrame:
-        """The last state of ``rows``, of which some were stored again when they changed."""
+        """The last state of ``rows``, of which some were stored again when they changed.  Those of a campaign are in one task."""
         raise NotImplementedError
 
-    def by_campaign(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with those of a campaign in one task; a single bucket, which one task can hold, needs no shuffle."""
-        return rows.coalesce(1) if self.buckets == 1 else rows.repartition(self.id_column)
+    def by_campaign(self, rows: DataFrame, whole: bool = False) -> DataFrame:
+        """``rows`` with those of a campaign in one task; a single bucket, which one task can hold, needs no shuffle.
+
+        For ``whole`` buckets, the tasks grow in number with the table, so that each can sort its rows in memory.  They are
+        dealt by the same hash as the buckets, so each task writes to one bucket.
+        """
+        if self.buckets == 1:
+            return rows.coalesce(1)
+        return rows.repartition(*[self.buckets * TASKS_PER_BUCKET] * whole, self.id_column)
 
     def stored(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the campaigns in the delivery ``rows``."""
@@ -131,11 +138,29 @@ class DeliveredTable:
         """Take in ``rows`` as the run ``name``."""
         self.table.append(name, self.changes(rows))
 
+    def current(self, parts: list[str] | None = None) -> DataFrame:
+        """The rows of the buckets ``parts`` or of the whole table, each in its last state only.
+
+        Only campaigns of which rows were added can have older states; if these are few, the rows of all others are not moved.
+        """
+        rows = self.table.read(parts)
+        added = self.table.read(parts, added=True).select(F.col(self.id_column).alias("_added")).distinct()
+        if added.count() > FEW_CAMPAIGNS:
+            return self.newest(self.by_campaign(rows, whole=True))
+        added, same = F.broadcast(added), F.col(self.id_column).eqNullSafe(F.col("_added"))
+        changed = self.newest(self.by_campaign(rows.join(added, same, "left_semi")))
+        return rows.join(added, same, "left_anti").unionByName(changed)
+
     def merge(self, most: int = 1) -> None:
-        """Store the buckets that consist of more than ``most`` folders anew, each row in its last state only."""
+        """Store the buckets that consist of more than ``most`` folders anew, each row in its last state only.
+
+        As many buckets are merged at once as tasks can run, so that a task has about one of them to sort.
+        """
         parts = [part for part, folders in self.table.folders.items() if len(folders) > most]
-        if parts:
-            self.table.replace(MERGED + self.table.runs[-1], self.newest(self.table.read(parts)), parts)
+        at_once = self.table.spark.sparkContext.defaultParallelism
+        for i in range(0, len(parts), at_once):
+            some = parts[i:i + at_once]
+            self.table.replace(MERGED + self.table.runs[-1].removeprefix(MERGED), self.current(some), some)
 
     def pending(self, raw: DataFrame) -> list[str]:
         """Deliveries of ``raw`` that are not applied yet, in the order in which they landed."""
@@ -164,8 +189,7 @@ class DeliveredTable:
 
     def result(self) -> DataFrame:
         """The table after all runs so far."""
-        rows = self.table.read()
-        return self.newest(rows) if any(len(folders) > 1 for folders in self.table.folders.values()) else rows
+        return self.current() if any(len(folders) > 1 for folders in self.table.folders.values()) else self.table.read()
 
 
 class IncrementalCleaner(DeliveredTable):
@@ -177,8 +201,8 @@ class IncrementalCleaner(DeliveredTable):
         new = self.by_campaign(cleaning.clean_rows(rows)).dropDuplicates(CLEAN_COLUMNS)
         return new.subtract(self.by_campaign(self.stored(rows))) if self.table.folders else new
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def current(self, parts: list[str] | None = None) -> DataFrame:
+        return self.table.read(parts)
 
     def merge(self, most: int = 1) -> None:
         """Clean rows never change, so there is nothing to merge."""
@@ -197,10 +221,10 @@ class CurrentTable(DeliveredTable):
     schema, id_column = RAW_SCHEMA, "Campaign_ID"
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        return self.newest(rows.select(*RAW_COLUMNS))
+        return self.newest(self.by_campaign(rows.select(*RAW_COLUMNS), whole=not self.table.folders))
 
     def newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_campaign(self.by_campaign(rows))
+        return latest_per_campaign(rows)
 
 
 # --- versioned history -------------------------------------------------------------------------
@@ -254,13 +278,13 @@ class History(DeliveredTable):
     def changes(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*RAW_DATA_COLUMNS, "landed_at", F.lit(False).alias("_seed"), F.lit(None).cast("int").alias("base_version"))
         if self.table.folders:
-            seed = self.newest(self.stored(rows)).filter("is_current")
+            seed = self.newest(self.by_campaign(self.stored(rows))).filter("is_current")
             rows = rows.unionByName(seed.select(*RAW_DATA_COLUMNS, F.col("valid_from").alias("landed_at"),
                                                 F.lit(True).alias("_seed"), F.col("version").alias("base_version")))
-        return _versions(self.by_campaign(rows))
+        return _versions(self.by_campaign(rows, whole=not self.table.folders))
 
     def newest(self, rows: DataFrame) -> DataFrame:
         # A version is stored again when it is closed, or when an equal record turns up that landed earlier.
         last = F.struct(~F.col("is_current"), -F.unix_micros("valid_from"))
-        return (self.by_campaign(rows).groupBy("Campaign_ID", "version")
+        return (rows.groupBy("Campaign_ID", "version")
                 .agg(F.max_by(F.struct(*HISTORY_COLUMNS), last).alias("r")).select("r.*"))

@@ -109,6 +109,28 @@ def test_a_delivery_leaves_stored_rows_where_they_are(spark, some, job):
     assert table.table.folders != before
 
 
+@pytest.mark.parametrize("job", [D.History, D.CurrentTable])
+def test_merging_moves_only_changed_campaigns(spark, some, job, monkeypatch):
+    raw = tables.campaign_raw(spark, some)
+    table, moved = job(spark, run_dir(spark, "merged"), 2), []
+    table.run(raw, 3)
+    table.merge()
+    before, newest = table.result().count(), table.newest
+    late = raw.filter("source_file = 'campaigns_20190107.csv'").limit(1).withColumn("landed_at", F.expr("landed_at + INTERVAL 9 YEARS")).cache()
+    table.apply("a single late row", late.withColumn("Clicks", F.col("Clicks") + 5))
+    monkeypatch.setattr(table, "newest", lambda rows: moved.append(rows.select("Campaign_ID").distinct().collect()) or newest(rows))
+    table.merge()
+    assert moved == [late.select("Campaign_ID").collect()]
+    assert table.result().count() == before + (job is D.History)
+    assert all(len(folders) == 1 for folders in table.table.folders.values())
+
+
+@pytest.mark.parametrize("job", [D.History, D.CurrentTable])
+def test_tasks_that_fill_a_table_grow_in_number_with_its_buckets(spark, some, job):
+    rows = job(spark, run_dir(spark, "filled"), 16).changes(tables.campaign_raw(spark, some))
+    assert rows.rdd.getNumPartitions() >= 16
+
+
 @pytest.mark.parametrize("name, job", [("campaign_upsert_latest", D.CurrentTable), ("campaign_history_versions", D.History),
                                        ("incremental_clean_by_delivery", D.IncrementalCleaner)])
 def test_queries_take_in_every_delivery(spark, some, name, job, monkeypatch):
