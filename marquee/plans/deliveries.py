@@ -198,7 +198,7 @@ class IncrementalCleaner(DeliveredTable):
     schema, id_column = CLEAN_SCHEMA, "campaign_id"
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        new = self.by_campaign(cleaning.clean_rows(rows)).dropDuplicates(CLEAN_COLUMNS)
+        new = self.by_campaign(cleaning.clean_rows(rows), whole=not self.table.folders).dropDuplicates(CLEAN_COLUMNS)
         return new.subtract(self.by_campaign(self.stored(rows))) if self.table.folders else new
 
     def current(self, parts: list[str] | None = None) -> DataFrame:
